@@ -369,7 +369,8 @@ def assign_alert_ids(alerts: DataFrame, stored_alerts: DataFrame) -> DataFrame:
     per_batch = alerts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("__n"))
     offsets = prefix_sum(per_batch, [], ["batch_id"], F.col("__n"), "__before", inclusive=False,
                          chunk=F.lit(0)).select("batch_id", "__before")
-    return (alerts.join(offsets, on="batch_id", how="inner")
+    # One row per batch: a bound that makes broadcasting the offsets safe.
+    return (alerts.join(F.broadcast(offsets), on="batch_id", how="inner")
             .withColumn("alert_id", start + F.col("__before") + F.col("alert_seq"))
             .drop("__before"))
 
@@ -378,5 +379,5 @@ def violation_counts(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Alerts per batch, for every batch that has at least one transaction row (0 when none)."""
     batches = transactions.select("batch_id").distinct()
     counts = alerts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_alerts"))
-    return (batches.join(counts, on="batch_id", how="left")
+    return (batches.join(F.broadcast(counts), on="batch_id", how="left")
             .select("batch_id", F.coalesce("n_alerts", F.lit(0).cast("long")).alias("n_alerts")))
