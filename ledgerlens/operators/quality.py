@@ -96,8 +96,10 @@ def _mark(df: DataFrame, keys: DataFrame, on: list[str], flag: str) -> DataFrame
 
 # Customers: two-key deduplication
 
-def dedupe_two_keys(candidates: DataFrame, key_a: str, key_b: str, workspace: Workspace | None = None) -> DataFrame:
-    """Greedy deduplication on two keys in row_no order, per batch.
+def dedupe_two_keys(candidates: DataFrame, key_a: str, key_b: str, workspace: Workspace | None = None,
+                    group_cols: tuple[str, ...] = ("batch_id",), order_col: str = "row_no") -> DataFrame:
+    """Greedy deduplication on two keys in `order_col` order, per `group_cols` (rows are identified by
+    batch_id and row_no; `order_col` must not tie between rows sharing a key).
 
     A row is accepted unless an earlier accepted row shares either key; rejected rows reserve nothing.
     Returns candidates with `__accepted`. Rows sharing no key with another row are accepted at once.
@@ -108,12 +110,15 @@ def dedupe_two_keys(candidates: DataFrame, key_a: str, key_b: str, workspace: Wo
     result is written to the workspace, so round k does not replay rounds 1..k-1.
     """
     ws = workspace if workspace is not None else Workspace(candidates.sparkSession, purpose="dedupe")
-    base = candidates.select("batch_id", "row_no", key_a, key_b)
-    n_a = base.groupBy("batch_id", key_a).agg(F.count(F.lit(1)).alias("__n_a"))
-    n_b = base.groupBy("batch_id", key_b).agg(F.count(F.lit(1)).alias("__n_b"))
-    counted = base.join(n_a, on=["batch_id", key_a]).join(n_b, on=["batch_id", key_b])
-    lone = counted.filter((F.col("__n_a") == 1) & (F.col("__n_b") == 1)).select("batch_id", "row_no")
-    undecided = counted.filter((F.col("__n_a") > 1) | (F.col("__n_b") > 1)).select("batch_id", "row_no", key_a, key_b)
+    g = list(group_cols)
+    ident = ["batch_id", "row_no"]
+    cols = list(dict.fromkeys(ident + [order_col, key_a, key_b]))
+    base = candidates.select(*cols)
+    n_a = base.groupBy(*g, key_a).agg(F.count(F.lit(1)).alias("__n_a"))
+    n_b = base.groupBy(*g, key_b).agg(F.count(F.lit(1)).alias("__n_b"))
+    counted = base.join(n_a, on=[*g, key_a]).join(n_b, on=[*g, key_b])
+    lone = counted.filter((F.col("__n_a") == 1) & (F.col("__n_b") == 1)).select(*ident)
+    undecided = counted.filter((F.col("__n_a") > 1) | (F.col("__n_b") > 1)).select(*cols)
     undecided = ws.stash(undecided, "undecided")
     accepted_parts = [lone]
     rounds = 0
@@ -121,22 +126,22 @@ def dedupe_two_keys(candidates: DataFrame, key_a: str, key_b: str, workspace: Wo
         if undecided.isEmpty():
             break
         rounds += 1
-        first_a = undecided.groupBy("batch_id", key_a).agg(F.min("row_no").alias("__first_a"))
-        first_b = undecided.groupBy("batch_id", key_b).agg(F.min("row_no").alias("__first_b"))
-        ranked = undecided.join(first_a, on=["batch_id", key_a]).join(first_b, on=["batch_id", key_b])
-        winners = ranked.filter((F.col("row_no") == F.col("__first_a")) & (F.col("row_no") == F.col("__first_b"))
-                                ).select("batch_id", "row_no", key_a, key_b)
+        first_a = undecided.groupBy(*g, key_a).agg(F.min(order_col).alias("__first_a"))
+        first_b = undecided.groupBy(*g, key_b).agg(F.min(order_col).alias("__first_b"))
+        ranked = undecided.join(first_a, on=[*g, key_a]).join(first_b, on=[*g, key_b])
+        winners = ranked.filter((F.col(order_col) == F.col("__first_a")) & (F.col(order_col) == F.col("__first_b"))
+                                ).select(*cols)
         winners = ws.stash(winners, "accepted")
-        accepted_parts.append(winners.select("batch_id", "row_no"))
-        taken_a = _keys(winners, ["batch_id", key_a], "__taken_a")
-        taken_b = _keys(winners, ["batch_id", key_b], "__taken_b")
-        rest = (undecided.join(winners.select("batch_id", "row_no"), on=["batch_id", "row_no"], how="left_anti"))
-        rest = _mark(_mark(rest, taken_a, ["batch_id", key_a], "__taken_a"), taken_b, ["batch_id", key_b], "__taken_b")
-        undecided = rest.filter(~F.col("__taken_a") & ~F.col("__taken_b")).select("batch_id", "row_no", key_a, key_b)
+        accepted_parts.append(winners.select(*ident))
+        taken_a = _keys(winners, [*g, key_a], "__taken_a")
+        taken_b = _keys(winners, [*g, key_b], "__taken_b")
+        rest = undecided.join(winners.select(*ident), on=ident, how="left_anti")
+        rest = _mark(_mark(rest, taken_a, [*g, key_a], "__taken_a"), taken_b, [*g, key_b], "__taken_b")
+        undecided = rest.filter(~F.col("__taken_a") & ~F.col("__taken_b")).select(*cols)
         undecided = ws.stash(undecided, "undecided")
     log.info("two-key deduplication decided in %d rounds", rounds)
     accepted = reduce(DataFrame.unionByName, accepted_parts).withColumn("__accepted", F.lit(True))
-    return _mark(candidates, accepted, ["batch_id", "row_no"], "__accepted")
+    return _mark(candidates, accepted, ident, "__accepted")
 
 
 def _check_customers(df: DataFrame, spec: TableSpec, workspace: Workspace) -> DataFrame:
@@ -284,6 +289,28 @@ def store_checks(checked: Checked, store: dict[str, DataFrame]) -> Checked:
     return Checked(out)
 
 
+def mark_copies(checked: Checked) -> Checked:
+    """Add `copy`: the row equals an in-batch-rejected row of the same batch in every data column.
+
+    For a row that passes the in-batch checks this is already final: rows equal in every column share
+    their key, and every other row holding an accepted row's key is rejected within the batch, so store
+    checks can turn an accepted row into a rejected one but never create a new rejected copy of it.
+    """
+    out: dict[str, DataFrame] = {}
+    for spec in BATCH_TABLES:
+        df = checked.tables[spec.name]
+        data_cols = ["batch_id"] + spec.names
+        rejected = df.filter(F.col("rule").isNotNull()).select(*data_cols).distinct().withColumn("__copy", F.lit(True))
+        cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in data_cols]
+        out[spec.name] = (df.alias("l").join(rejected.alias("r"), on=reduce(lambda a, b: a & b, cond), how="left")
+                          .select("l.*", F.coalesce(F.col("r.__copy"), F.lit(False)).alias("copy")))
+    return Checked(out)
+
+
+def verdict_of(rule: Column, copy: Column) -> Column:
+    return (F.when(rule.isNotNull(), F.lit(REJECTED)).when(copy, F.lit(COPY_OF_REJECTED)).otherwise(F.lit(CLEAN)))
+
+
 def with_verdicts(checked: Checked) -> Checked:
     """Add verdict: rejected when a rule is set; copy_of_rejected for a row equal to a rejected row of
     the same batch in every data column (nulls equal, national_id stripped); else clean."""
@@ -331,9 +358,13 @@ def clean_rows(checked: Checked, table: str) -> DataFrame:
     return checked.tables[table].filter(F.col("verdict") == F.lit(CLEAN)).select(*spec.names, "batch_id", "row_no")
 
 
-def stored_foreign_key_issues(checked: Checked, store: dict[str, DataFrame]) -> DataFrame:
+def stored_foreign_key_issues(checked: Checked, store: dict[str, DataFrame],
+                              first_loaded: dict[str, DataFrame] | None = None) -> DataFrame:
     """For rows rejected on a foreign key, the (parent key, value, child table) groups still absent from
-    the parent's stored table: batch_id, table_name, column_name (the parent key), value, row_no (least)."""
+    the parent's stored table: batch_id, table_name, column_name (the parent key), value, row_no (least).
+
+    `first_loaded` maps a parent table to (key, first_batch) rows loaded by batches of the same run: a
+    value counts as stored for a batch after the one that loaded it."""
     parts = []
     for spec in BATCH_TABLES:
         df = checked.tables[spec.name].filter(F.col("rule").isin(FOREIGN_KEY, PARENT_NOT_LOADED))
@@ -345,7 +376,13 @@ def stored_foreign_key_issues(checked: Checked, store: dict[str, DataFrame]) ->
                        .withColumn("column_name", F.lit(fk.parent_key)))
             stored_keys = store[fk.parent].select(F.col(fk.parent_key).alias("value")).filter(
                 F.col("value").isNotNull())
-            parts.append(grouped.join(stored_keys, on="value", how="left_anti"))
+            missing = grouped.join(stored_keys, on="value", how="left_anti")
+            if first_loaded is not None:
+                loaded = first_loaded[fk.parent].select(F.col(fk.parent_key).alias("value"), "first_batch")
+                missing = (missing.join(loaded, on="value", how="left")
+                           .filter(F.col("first_batch").isNull() | (F.col("first_batch") >= F.col("batch_id")))
+                           .drop("first_batch"))
+            parts.append(missing)
     combined = reduce(DataFrame.unionByName, parts)
     # Both account columns of a transaction name the same parent key, so groups can meet twice.
     return (combined.groupBy("batch_id", "table_name", "column_name", "value").agg(F.min("row_no").alias("row_no"))

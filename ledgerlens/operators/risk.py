@@ -57,6 +57,10 @@ class RiskRules:
 
 DEFAULT_RULES = RiskRules()
 
+# Column of a stored row that grew during a run of several batches: the batch that wrote it. Such a
+# row is history only for later batches.
+VISIBLE_AFTER = "visible_after"
+
 ENRICHED_COLUMNS = ["batch_id", "row_no", "transaction_id", "customer_id", "from_account_id", "device_id",
                     "amount", "ts", "auth_method", "is_verified", "stored_total", "strong"]
 
@@ -115,10 +119,18 @@ def with_device_status(owned: DataFrame, devices: DataFrame, stored_devices: Dat
     """Add is_verified: true when the batch's last row for the device or the stored device says so."""
     batch_flag = (last_value_per_key(devices, "device_id", "is_verified")
                   .withColumnRenamed("is_verified", "__batch_flag"))
-    stored_flag = (stored_devices.filter(F.col("device_id").isNotNull())
-                   .groupBy("device_id").agg(F.bool_or("is_verified").alias("__stored_flag")))
-    return (owned.join(batch_flag, on=["batch_id", "device_id"], how="left")
-            .join(stored_flag, on="device_id", how="left")
+    with_batch = owned.join(batch_flag, on=["batch_id", "device_id"], how="left")
+    if VISIBLE_AFTER in stored_devices.columns:
+        # History that grows batch by batch: a stored row counts for batches after the one that wrote it.
+        versions = stored_devices.filter(F.col("device_id").isNotNull()).select(
+            F.col("device_id").alias("__sd"), F.col("is_verified").alias("__stored_flag"), VISIBLE_AFTER)
+        joined = with_batch.join(versions, (F.col("device_id") == F.col("__sd"))
+                                 & (F.col(VISIBLE_AFTER) < F.col("batch_id")), "left").drop("__sd", VISIBLE_AFTER)
+    else:
+        stored_flag = (stored_devices.filter(F.col("device_id").isNotNull())
+                       .groupBy("device_id").agg(F.bool_or("is_verified").alias("__stored_flag")))
+        joined = with_batch.join(stored_flag, on="device_id", how="left")
+    return (joined
             .withColumn("is_verified",
                         F.coalesce("__batch_flag", F.lit(False)) | F.coalesce("__stored_flag", F.lit(False)))
             .drop("__batch_flag", "__stored_flag"))
@@ -140,15 +152,29 @@ def with_stored_daily_total(owned: DataFrame, stored_transactions: DataFrame) ->
     semi-join on those pairs, so the scan of a long history is filtered rather than grouped whole.
     """
     keyed = owned.withColumn("txn_date", txn_date("ts"))
-    wanted = keyed.filter(F.col("txn_date").isNotNull()).select("from_account_id", "txn_date").distinct()
-    history = (stored_transactions
-               .filter(F.col("from_account_id").isNotNull() & F.col("ts").isNotNull())
-               .select("from_account_id", txn_date("ts").alias("txn_date"), "amount")
-               .join(wanted, on=["from_account_id", "txn_date"], how="left_semi")
-               .groupBy("from_account_id", "txn_date")
-               .agg(F.sum("amount").alias("__stored")))
     zero = F.lit(0).cast("decimal(25,2)")
-    return (keyed.join(history, on=["from_account_id", "txn_date"], how="left")
+    stored = (stored_transactions.filter(F.col("from_account_id").isNotNull() & F.col("ts").isNotNull())
+              .withColumn("txn_date", txn_date("ts")))
+    if VISIBLE_AFTER in stored_transactions.columns:
+        # Per batch, the stored rows written before it: totals per writing batch, then summed over
+        # the batches that precede each transaction's batch.
+        wanted = keyed.filter(F.col("txn_date").isNotNull()).select("batch_id", "from_account_id",
+                                                                    "txn_date").distinct()
+        by_writer = (stored.join(wanted.select("from_account_id", "txn_date").distinct(),
+                                 on=["from_account_id", "txn_date"], how="left_semi")
+                     .groupBy("from_account_id", "txn_date", VISIBLE_AFTER).agg(F.sum("amount").alias("__part")))
+        history = (wanted.join(by_writer, on=["from_account_id", "txn_date"], how="inner")
+                   .filter(F.col(VISIBLE_AFTER) < F.col("batch_id"))
+                   .groupBy("batch_id", "from_account_id", "txn_date").agg(F.sum("__part").alias("__stored")))
+        on = ["batch_id", "from_account_id", "txn_date"]
+    else:
+        wanted = keyed.filter(F.col("txn_date").isNotNull()).select("from_account_id", "txn_date").distinct()
+        history = (stored.select("from_account_id", "txn_date", "amount")
+                   .join(wanted, on=["from_account_id", "txn_date"], how="left_semi")
+                   .groupBy("from_account_id", "txn_date")
+                   .agg(F.sum("amount").alias("__stored")))
+        on = ["from_account_id", "txn_date"]
+    return (keyed.join(history, on=on, how="left")
             .withColumn("stored_total", F.coalesce(F.col("__stored").cast("decimal(25,2)"), zero))
             .drop("__stored", "txn_date"))
 
