@@ -7,8 +7,8 @@ a parent), and the rest is appended with the alerts, parents first, as one commi
 issues never stop the run. A batch already committed is skipped, so rerunning the job, or any batch,
 changes nothing.
 
-The checks that read only the batch itself are computed for all batches by one plan up front; each
-batch then runs only its store-dependent steps.
+All pending batches are decided by one plan (see `ledgerlens.plans.daily`), which gives each batch
+exactly the result of running it alone against the store grown by the batches before it.
 """
 
 from __future__ import annotations
