@@ -103,3 +103,25 @@ GROUP BY 1, 2 HAVING SUM(t.amount) > 20000000
 """
 
 SCAN_STORED_ACCOUNTS_SQL = "SELECT * FROM stored_accounts"
+
+LANDING_DAILY_TREND_SQL = """
+SELECT CAST(ts AS DATE) AS txn_date, COUNT(amount) AS n_transactions,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(25, 2)) AS total_amount
+FROM landing_transactions WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+LANDING_AUTH_SUCCESS_RATE_SQL = """
+WITH c AS (SELECT batch_id, COUNT(*) AS n_logins, COUNT(CASE WHEN auth_status = 'SUCCESS' THEN 1 END) AS n_success
+           FROM landing_auth_logs GROUP BY batch_id),
+r AS (SELECT *, 100.0 * n_success / n_logins AS rate FROM c)
+SELECT batch_id, n_logins, n_success, rate,
+       CASE WHEN rate < 50 THEN 'low' WHEN rate < 80 THEN 'medium' ELSE 'high' END AS band,
+       rate >= 90 AS meets_target
+FROM r
+"""
+
+CONFORM_TRANSACTIONS_SQL = """
+SELECT transaction_id, from_account_id, to_account_id, device_id, txn_type, amount, ts FROM landing_transactions
+"""
+
+DEVICE_DEFAULTS_SQL = "SELECT batch_id, row_no, COALESCE(is_verified, FALSE) AS is_verified FROM landing_devices"
