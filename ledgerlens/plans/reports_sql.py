@@ -125,3 +125,8 @@ SELECT transaction_id, from_account_id, to_account_id, device_id, txn_type, amou
 """
 
 DEVICE_DEFAULTS_SQL = "SELECT batch_id, row_no, COALESCE(is_verified, FALSE) AS is_verified FROM landing_devices"
+
+LANDING_TRANSACTIONS_SQL = """
+SELECT transaction_id, from_account_id, to_account_id, device_id, txn_type, amount, ts, batch_id, row_no
+FROM landing_transactions
+"""

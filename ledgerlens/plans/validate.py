@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import quality
 from ledgerlens.schemas import BATCH_TABLES, TABLES, landing_schema
 from ledgerlens.session import work_dir
-from ledgerlens.sources.quarantine import write_quarantine
+from ledgerlens.sources.quarantine import QUARANTINE_SCHEMA, write_quarantine
 from ledgerlens.sources.tables import read_landing, read_landing_table, read_store
 from ledgerlens.sources.workspace import Workspace
 
@@ -198,3 +198,12 @@ def dq_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
              .select(F.lit(s.name).alias("table_name"), "batch_id", "row_no")
              for s in BATCH_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def sink_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, write rejected rows per table and batch with the issue log beside them, and return the
+    quarantined rows as read back."""
+    out_dir = work_dir(spark, "quarantine")
+    paths = validate_to(spark, data_dir, out_dir)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths["quarantine"]).select(
+        "table_name", "batch_id", "row_no", "rule", "record")
