@@ -2,7 +2,7 @@
 
 Every random draw is a hash of (seed, column tag, row index), so the same input, parameters and seed
 give the same rows whatever the partitioning. Row indexes come from running counts over chunks (no
-window over a whole table). Key reuse follows the source systems: with a set probability a row takes
+window over a whole table). Key reuse imitates upstream systems that resend keys: with a set probability a row takes
 the key of a uniformly chosen earlier row; chains of reuse (a row reusing a row that itself reused one)
 are resolved by pointer jumping, a few self-joins whose number grows with the logarithm of the
 longest chain, so a row is marked reused exactly when its key occurred at a smaller row index.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ordering import position, prefix_sum, range_chunks
 from ledgerlens.sources.workspace import Workspace
 
-# Key reuse rates of the source systems, per table.
+# Key reuse rates of the upstream systems, per table.
 REUSE_RATES = {"customers": 0.2, "devices": 0.15, "accounts": 0.1, "transactions": 0.25, "auth_logs": 0.3}
 # First fresh id per table; ids grow from there with the row index.
 FIRST_IDS = {"customers": 1_000, "devices": 10_000, "accounts": 100_000, "transactions": 1_000_000,
