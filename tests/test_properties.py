@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.operators import quality, risk
+from ledgerlens.plans import audit, validate
 from ledgerlens.sources.workspace import Workspace
 
 # Few distinct keys, so rows collide often and form chains.
@@ -77,3 +78,15 @@ def test_running_limit_matches_sequential(spark, rows):
     rules = risk.RiskRules(daily_limit=Decimal(20))
     got = {r.row_no: r.total for r in risk.running_limit_totals(df.repartition(3), rules).collect()}
     assert got == {k: Decimal(v) for k, v in running_model(rows).items()}
+
+
+def test_alerts_and_verdicts_do_not_depend_on_partitions(spark, small_dir):
+    results = []
+    for partitions in ("2", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        alerts = sorted(tuple(r) for r in audit.risk_alerts(spark, small_dir).collect())
+        verdicts = sorted(tuple(r) for r in validate.run_checks(spark, small_dir).checked.tables["transactions"]
+                          .select("batch_id", "row_no", "verdict", "rule", "column_name").collect())
+        results.append((alerts, verdicts))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
