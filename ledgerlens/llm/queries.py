@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import nearest, packing, subwords, token_counts
+from ledgerlens.llm import languages, nearest, packing, subwords, token_counts
 from ledgerlens.llm.tables import read_documents
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -45,3 +45,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the rest is held out."""
+    documents = read_documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    profiles = languages.learn_profiles(documents.filter(~held_out))
+    found = languages.identify(documents, profiles)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")
