@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -40,22 +41,27 @@ def cut_pieces(text: str) -> list[str]:
 class PieceCache(dict):
     """Maps a piece (as cut above, not the first of its text) to a value made from its token ids.
 
-    `frequent` is a first tier that is never dropped; the second tier holds at most `limit` further pieces and
-    starts afresh when full, so memory stays bounded whatever the vocabulary of the texts.
+    `frequent` holds values known beforehand. Of the others, at least the `limit` pieces used last are kept and at most
+    twice as many, so memory stays bounded whatever the vocabulary of the texts.
     """
 
-    def __init__(self, tokenizer, value, frequent: dict | None = None, limit: int = 500_000):
-        super().__init__(frequent or {})
-        self.tokenizer, self.value, self.frequent, self.limit = tokenizer, value, frequent or {}, limit
+    def __init__(self, tokenizer, value, limit: int = 400_000):
+        super().__init__()
+        self.tokenizer, self.value, self.limit = tokenizer, value, limit
+        self.frequent: dict = {}
+        self.older: dict = {}
 
     def encode(self, text: str):
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str):
-        if len(self) >= self.limit + len(self.frequent):
+        found = self.frequent.get(piece) or self.older.get(piece)
+        if found is None:
+            found = self.encode(piece if piece[0] == "\n" else " " + piece)
+        if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-            self.update(self.frequent)
-        found = self[piece] = self.encode(piece if piece[0] == "\n" else " " + piece)
+        self[piece] = found
         return found
 
     def of_text(self, text: str) -> list:
@@ -68,3 +74,9 @@ class PieceCache(dict):
 
 def ids_to_bytes(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
+
+
+@lru_cache(maxsize=4)
+def worker_cache(tokenizer_file: str, value) -> PieceCache:
+    """The cache of this Python worker, which later tasks of the worker find filled."""
+    return PieceCache(load_tokenizer(tokenizer_file), value)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_tokens import PieceCache, ids_to_bytes, load_tokenizer
+from ledgerlens.llm.byte_tokens import ids_to_bytes, worker_cache
 from ledgerlens.llm.tables import id_and_text, slices
 from ledgerlens.sources.workspace import Workspace
 
@@ -120,7 +120,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, window: int = 102
     closing = ids_to_bytes([end_id])
 
     def cut(batches):
-        cache = PieceCache(load_tokenizer(tokenizer_file), ids_to_bytes)
+        cache = worker_cache(tokenizer_file, ids_to_bytes)
         for rows in slices(batches):
             which, starts, lengths, totals, ids = [], [], [], [], []
             for i, text in enumerate(rows.column(1).to_pylist()):

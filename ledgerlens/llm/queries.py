@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import languages, nearest, packing, subwords, token_counts
+from ledgerlens.llm import languages, nearest, packing, personal_data, subwords, token_counts
 from ledgerlens.llm.tables import read_documents
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -19,6 +19,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens: where each piece lies, with a checksum of its ids."""
     pieces = packing.tokenize_pieces(read_documents(spark, folder), tokenizer_path(BYTE_VOCABULARY))
@@ -54,3 +59,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = languages.learn_profiles(documents.filter(~held_out))
     found = languages.identify(documents, profiles)
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts of what the patterns find, and all spans."""
+    found = personal_data.find_personal_data(read_documents(spark, folder))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -15,6 +15,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,12 @@ class WordCache(dict):
         return b"".join(map(self.__getitem__, stretches))
 
 
+@lru_cache(maxsize=2)
+def worker_words(tokenizer_file: str) -> WordCache:
+    """The cache of this Python worker, which later tasks of the worker find filled."""
+    return WordCache(tokenizer_file)
+
+
 def encode_texts(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and ids (binary, little-endian unsigned 32-bit).
 
@@ -137,7 +144,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     no ids.
     """
     def encode(batches):
-        cache = WordCache(tokenizer_file)
+        cache = worker_words(tokenizer_file)
         for rows in slices(batches):
             ids = [cache.of_text(text or "") for text in rows.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -165,7 +172,7 @@ def decode_stream(ids: np.ndarray, table: list[bytes], separator: bytes = b" ",
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds the decoded `text` to rows of doc_id and ids: token texts in order, with a blank between tokens."""
     def decode(batches):
-        table = token_bytes(tokenizer_file)
+        table = token_bytes(tokenizer_file)  # one entry per id
         for rows in slices(batches):
             texts = ["".join(decode_stream(np.frombuffer(ids, dtype="<u4"), table)) for ids in rows.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())],
