@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import languages, nearest, packing, personal_data, subwords, token_counts
+from ledgerlens.llm import fingerprints, languages, nearest, packing, personal_data, secrets, subwords, token_counts
 from ledgerlens.llm.tables import read_documents
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -24,6 +24,10 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens: where each piece lies, with a checksum of its ids."""
     pieces = packing.tokenize_pieces(read_documents(spark, folder), tokenizer_path(BYTE_VOCABULARY))
@@ -65,5 +69,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data: counts of what the patterns find, and all spans."""
     found = personal_data.find_personal_data(read_documents(spark, folder))
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    counts = [count_kind(base, kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials: counts of what the patterns find, and all spans."""
+    found = secrets.find_secrets(read_documents(spark, folder))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    counts = [count_kind(base, kind) for kind in secrets.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    found = fingerprints.fingerprint_edits(read_documents(spark, folder))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
