@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints, languages, nearest, packing, personal_data, secrets, subwords, token_counts
+from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.tables import read_documents
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -86,3 +87,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = fingerprints.fingerprint_edits(read_documents(spark, folder))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and whether the document is the one kept."""
+    groups = near_duplicate_groups(read_documents(spark, folder))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
