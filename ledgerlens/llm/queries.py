@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints, languages, nearest, packing, personal_data, secrets, subwords, token_counts
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.repeated_passages import without_repeated_passages
 from ledgerlens.llm.tables import read_documents
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -93,3 +94,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document is the one kept."""
     groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, with a checksum of what is left."""
+    kept = without_repeated_passages(read_documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
