@@ -9,13 +9,14 @@ proportions. The largest share is the prediction.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import id_and_text, slices
+from ledgerlens.llm.tables import id_and_text, slices, types
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
@@ -23,11 +24,17 @@ UNDETERMINED = "und"
 GROUP = 200_000
 
 
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For every code point whether it is a letter."""
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
+
+
 class Trigrams:
     """Hashed letter trigrams of a text; everything that is no letter separates words."""
 
     def __init__(self):
-        self.letter = np.array([chr(i).isalpha() for i in range(0x110000)])
+        self.letter = letters()
 
     def __call__(self, text: str) -> np.ndarray:
         points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
@@ -122,8 +129,10 @@ def mixtures(bags: list[tuple[np.ndarray, np.ndarray]], probabilities: np.ndarra
     return shares
 
 
-def identify(documents: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, lang, score (share of that language) and languages (all shares, largest first).
+def identify(documents: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text",
+             carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, text, lang, score (share of that language), languages (all shares, largest first) and
+    the columns named in `carry`.
 
     A text that is null or has no letter, and any text when no language was learned, is `und` with score 0.
     """
@@ -155,9 +164,10 @@ def identify(documents: DataFrame, profiles: Profiles, id_col: str = "doc_id", t
                     settle()
                     rows, bags, size = [], [], 0
             settle()
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
-                                              pa.array(detail, pa.string())], names=["doc_id", "lang", "score", "languages"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(detail, pa.string()),
+                 *part.columns[2:]], names=["doc_id", "text", "lang", "score", "languages", *carry])
 
-    kept = id_and_text(documents, id_col, text_col)
+    kept = id_and_text(documents, id_col, text_col, carry)
     id_type = kept.schema["doc_id"].dataType.simpleString()
-    return kept.mapInArrow(predict, f"doc_id {id_type}, lang string, score double, languages string")
+    return kept.mapInArrow(predict, f"doc_id {id_type}, text string, lang string, score double, languages string{types(kept, carry)}")

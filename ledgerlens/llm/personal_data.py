@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.tables import id_and_text, slices
+from ledgerlens.llm.tables import id_and_text, slices, types
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -243,8 +243,9 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64
 
 
 def find_personal_data(documents: DataFrame, model: ChainModel | None = None, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, spans (kind, start, end, by_pattern; in code points) and the `redacted` text.
+                       text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, spans (kind, start, end, by_pattern; in code points), the `redacted` text and the columns
+    named in `carry`.
 
     In the redacted text each span is replaced by its kind, as in <EMAIL>; of overlapping spans the first counts. A null
     text has no spans and stays null.
@@ -257,12 +258,12 @@ def find_personal_data(documents: DataFrame, model: ChainModel | None = None, id
             spans = all_spans([t or "" for t in texts], shared.value)
             redacted = [redact(t, s) if s else t for t, s in zip(texts, spans)]
             listed = [[dict(zip(("kind", "start", "end", "by_pattern"), s)) for s in x] for x in spans]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(listed, pa.list_(SPAN)), pa.array(redacted, pa.string())],
-                                             names=["doc_id", "spans", "redacted"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(listed, pa.list_(SPAN)), pa.array(redacted, pa.string()),
+                                              *rows.columns[2:]], names=["doc_id", "spans", "redacted", *carry])
 
-    kept = id_and_text(documents, id_col, text_col)
+    kept = id_and_text(documents, id_col, text_col, carry)
     return kept.mapInArrow(find, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, "
-                           "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted string")
+                           "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted string" + types(kept, carry))
 
 
 def redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import mix
-from ledgerlens.llm.tables import id_and_text, slices
+from ledgerlens.llm.tables import id_and_text, slices, types
 from ledgerlens.sources.workspace import Workspace
 
 SEED_LENGTH = 32
@@ -185,12 +185,13 @@ def repeated_ranges(documents: DataFrame, length: int = 400, batches: int = 2, i
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 400, batches: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                              workspace: Workspace | None = None) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (bytes) and text.
+                              carry: tuple[str, ...] = (), workspace: Workspace | None = None) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (bytes), text and the columns
+    named in `carry`.
 
     Every copy of a repeated string goes, not only the later ones. `text` leaves out characters cut in two.
     """
-    rows = id_and_text(documents, id_col, text_col)
+    rows = id_and_text(documents, id_col, text_col, carry)
     id_type = rows.schema["doc_id"].dataType.simpleString()
     ranges = repeated_ranges(documents, length, batches, id_col, text_col, workspace)
     spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
@@ -198,7 +199,7 @@ def without_repeated_passages(documents: DataFrame, length: int = 400, batches:
     def cut(batches):
         for part in slices(batches):
             kept, sizes, removed, counts = [], [], [], []
-            for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+            for text, found in zip(part.column(1).to_pylist(), part.column("ranges").to_pylist()):
                 data, parts, position, runs = (text or "").encode("utf-8", "surrogatepass"), [], 0, 0
                 for first, last in sorted((r["first"], r["last"]) for r in found or ()):
                     if first > position or not runs:
@@ -211,8 +212,8 @@ def without_repeated_passages(documents: DataFrame, length: int = 400, batches:
                 counts.append(runs)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, counts)), pa.array(kept, pa.binary()),
-                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text"])
+                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()),
+                 *(part.column(c) for c in carry)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text", *carry])
 
     return rows.join(spans, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary, text string")
+        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary, text string" + types(rows, carry))

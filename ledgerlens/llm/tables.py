@@ -18,9 +18,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def id_and_text(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns most operators need, as `doc_id` and `text`."""
-    return documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+def id_and_text(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """The two columns most operators need, as `doc_id` and `text`, then those to carry along unchanged."""
+    return documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *(F.col(c) for c in carry))
+
+
+def types(rows: DataFrame, names: Iterable[str]) -> str:
+    """The named columns as a schema string that starts with a comma."""
+    return "".join(f", `{name}` {rows.schema[name].dataType.simpleString()}" for name in names)
 
 
 def slices(batches: Iterable) -> Iterator:
