@@ -6,7 +6,7 @@ distributed hashes of the set, stored as a truncated logarithm; sketches merge b
 1. Documents with equal sets form one class, represented by its smallest id.
 2. Bands of registers are hashed; representatives that agree on a band are candidates.
 3. Within a band's bucket, members are compared with a few central members only, not with each other, so work stays
-   in proportion to the bucket. Buckets that still hold several components go into another round with other pivots.
+   in proportion to the bucket. Members that stay outside the central members' component meet other pivots in another round.
 4. The similarity of a candidate pair is first estimated by joint likelihood of both sketches, then computed exactly
    on the full sets. Only exact links count.
 5. Links are joined to connected components.
@@ -179,16 +179,19 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_size:
     for number, pivots in enumerate(rounds):
         placed = buckets.join(members, "rep")
         if roots is None:
-            placed = placed.withColumn("root", F.col("rep"))
+            outside = central = placed
         else:
-            placed = placed.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-            mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-            placed = placed.filter(F.col("members") > rounds[0]).join(mixed.select("key"), "key", "left_semi")
-        chance = F.pmod(F.xxhash64("rep", F.lit(number)), F.lit(1 << 20)) if number else F.lit(0)
-        order = Window.partitionBy("key").orderBy((F.col("weight") * (1 + chance / float(1 << 20))).desc(), "rep")
-        pivot = placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots)
-        pivot = pivot.select("key", F.col("rep").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = placed.join(pivot, "key").filter("root <> pivot_root").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
+            # the component of a bucket's most central member supplies the pivots; only members outside it still need any
+            placed = placed.filter(F.col("members") > rounds[0]).join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+            placed = workspace.stash(placed.withColumn("root", F.coalesce("root", "rep")), "placed")
+            main = placed.groupBy("key").agg(F.max(F.struct("weight", "root"))["root"].alias("main"))
+            placed = placed.join(main, "key")
+            outside, central = placed.filter("root <> main"), placed.filter("root = main")
+        chance = F.pmod(F.xxhash64("rep", F.lit(number)), F.lit(1 << 20)) / float(1 << 20) if number else F.lit(0)
+        order = Window.partitionBy("key").orderBy((F.col("weight") * (1 + chance)).desc(), "rep")
+        pivot = central.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots).select("key", F.col("rep").alias("pivot"))
+        pairs = outside.join(pivot, "key").filter("rep <> pivot").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b"))
+        pairs = workspace.stash(pairs.distinct(), "pairs")
         near = workspace.stash(likely(pairs, sketches, percent / 100, id_type), "likely")
         found = workspace.stash(confirmed(near, sets, percent, id_type), "confirmed")
         links = found if links is None else links.union(found)
