@@ -48,7 +48,8 @@ class MergeTransducer:
 
     def __init__(self, merges: list[tuple[str, str]], end_of_word: str = "", step: int = 256):
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.end_of_word, self.step = end_of_word, step
+        self.end_of_word = end_of_word
+        self.step = max(step, *(len(a + b) for a, b in merges))  # else a long token would never be final
         self.lookahead = sufficient_lookahead(merges, lambda s: len(s.removesuffix(end_of_word)) if end_of_word else len(s))
 
     def merge(self, symbols: list[str]) -> list[str]:
