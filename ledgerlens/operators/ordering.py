@@ -9,6 +9,8 @@ inside each chunk. Each window then spans at most one chunk, however large the g
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,14 +46,17 @@ def prefix_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
     base = df.withColumn(chunk_col, chunk if chunk is not None else fixed_chunks(order_cols[0])).withColumn(val, value)
     totals = base.groupBy(*group_cols, chunk_col).agg(F.sum(val).alias("__chunk_total"))
     before = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group_cols, chunk_col]
     offsets = totals.select(
-        *group_cols, chunk_col,
+        *(F.col(c).alias(f"__at_{c}") for c in keys),
         F.coalesce(F.sum("__chunk_total").over(before), F.lit(0)).alias("__offset"),
     )
     frame_end = Window.currentRow if inclusive else -1
     within = (Window.partitionBy(*group_cols, chunk_col).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, frame_end))
-    joined = base.join(offsets, on=[*group_cols, chunk_col], how="inner")
+    # null-safe: rows without an order key or group are numbered too, first in their group
+    joined = base.join(offsets, reduce(and_, (F.col(c).eqNullSafe(F.col(f"__at_{c}")) for c in keys)))
+    joined = joined.drop(*(f"__at_{c}" for c in keys))
     return joined.withColumn(
         out_col, F.col("__offset") + F.coalesce(F.sum(val).over(within), F.lit(0))
     ).drop(chunk_col, val, "__offset")

@@ -173,12 +173,13 @@ def append_rows(spark: SparkSession, store: Store, table: str, rows: DataFrame,
     """Append rows to one stored table all or nothing and return how many were added.
 
     The rows (with batch_id and row_no) are checked against the column limits and the store's keys
-    first; any violation raises before anything is written. There is no upsert.
+    first, against everything the store holds; any violation raises before anything is written. There is no
+    upsert. Each table of a batch can be appended once: repeating the call adds nothing and returns 0.
     """
     spec = TABLES[table]
-    if batch_id in store.commits():
+    if (batch_id, table) in store.appends() or rows.isEmpty():
         return 0
-    grown = store.snapshot(before_batch=batch_id)
+    grown = store.snapshot()
     bad = constraints.column_violations(rows, spec).unionByName(
         constraints.table_violations(spec, rows, grown[spec.name],
                                      {p: spark.createDataFrame([], landing_schema(TABLES[p])) for p in TABLES},
@@ -190,7 +191,5 @@ def append_rows(spark: SparkSession, store: Store, table: str, rows: DataFrame,
     store.write_batches(spec, attempt, constraints.conform(rows, spec).withColumn("batch_id", F.lit(batch_id)))
     appended = store.spark.read.schema(spec.schema).parquet(store.attempt_path(spec, batch_id, attempt))
     n = appended.count()
-    counts = {t: {k: 0 for k in COUNT_FIELDS} for t in daily.COUNT_TABLES}
-    counts[spec.name]["rows_loaded"] = n
-    store.commit_many(attempt, {batch_id: counts})
+    store.commit_append(attempt, batch_id, table)
     return n

@@ -20,12 +20,13 @@ from ledgerlens.session import work_dir
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landing table read as a stream of new files in `folder` (named landing_<table>*.parquet)."""
+    """A landing table read as a stream of new files: `folder` holds landing_<table>*.parquet, each a file or a
+    folder of part files."""
     spec = TABLES[table]
-    reader = spark.readStream.schema(landing_schema(spec)).option("pathGlobFilter", f"{spec.landing}*.parquet")
+    reader = spark.readStream.schema(landing_schema(spec))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{spec.landing}*.parquet")
 
 
 def _append_changes(out_dir: str):

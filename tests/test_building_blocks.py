@@ -40,3 +40,12 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         assert out[t].n == len(xs)
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert abs(out[t][name] - float(np.quantile(xs, p))) < 1e-9
+
+
+def test_rows_without_order_key_or_group_are_numbered_too(spark):
+    from ledgerlens.operators.ordering import position
+
+    rows = [(1, None, "a"), (1, None, "b"), (1, 70000, "c"), (1, 5, "d"), (None, 3, "e"), (None, None, "f")]
+    df = spark.createDataFrame(rows, "g int, k long, name string")
+    got = {r.name: r.n for r in position(df, ["g"], ["k", "name"], "n").collect()}
+    assert got == {"a": 1, "b": 2, "d": 3, "c": 4, "f": 1, "e": 2}

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import generate
 from ledgerlens.sources.tables import read_stored_table
 from ledgerlens.sources.workspace import Workspace
@@ -63,3 +65,11 @@ def test_generated_customers_and_children(spark, small_dir):
     assert len(txns) == 500
     assert all(t.from_account_id != t.to_account_id for t in txns)
     assert all(20_000_000 <= t.amount <= 100_000_000 for t in txns)
+
+
+def test_exactly_n_transactions_even_if_devices_have_no_owner(spark, odd_dir):
+    accounts, devices = (read_stored_table(spark, odd_dir, f"stored_{t}") for t in ("accounts", "devices"))
+    ws = Workspace(spark, purpose="test-gen")
+    assert generate.transactions(accounts, devices, 500, 7, AS_OF, ws).count() == 500
+    ownerless = devices.withColumn("customer_id", F.lit(None).cast("long"))
+    assert generate.transactions(accounts, ownerless, 100, 7, AS_OF, ws).count() == 100
