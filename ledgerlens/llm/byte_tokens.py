@@ -38,6 +38,18 @@ def cut_pieces(text: str) -> list[str]:
     return pieces if len(text.split()) == len(pieces) else SINGLE_BLANK.split(text)
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, the others in
+    order from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+CHARACTERS = byte_characters()
+CLOSING = ".,;:!?"
+
+
 class PieceCache(dict):
     """Maps a piece (as cut above, not the first of its text) to a value made from its token ids.
 
@@ -47,17 +59,27 @@ class PieceCache(dict):
 
     def __init__(self, tokenizer, value, limit: int = 400_000):
         super().__init__()
-        self.tokenizer, self.value, self.limit = tokenizer, value, limit
+        self.tokenizer, self.model, self.value, self.limit = tokenizer, tokenizer.model, value, limit
         self.frequent: dict = {}
         self.older: dict = {}
 
     def encode(self, text: str):
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def encode_piece(self, piece: str):
+        """A word, perhaps with closing punctuation, is one or two pre-tokens and goes to the merges directly."""
+        word = piece.rstrip(CLOSING)
+        if not word.isalpha():
+            return self.encode(piece if piece[0] == "\n" else " " + piece)
+        ids = [t.id for t in self.model.tokenize((" " + word).encode().decode("latin-1").translate(CHARACTERS))]
+        if len(word) < len(piece):
+            ids += [t.id for t in self.model.tokenize(piece[len(word):])]
+        return self.value(ids)
+
     def __missing__(self, piece: str):
         found = self.frequent.get(piece) or self.older.get(piece)
         if found is None:
-            found = self.encode(piece if piece[0] == "\n" else " " + piece)
+            found = self.encode_piece(piece)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
