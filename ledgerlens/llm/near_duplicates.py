@@ -6,10 +6,12 @@ distributed hashes of the set, stored as a truncated logarithm; sketches merge b
 1. Documents with equal sets form one class, represented by its smallest id.
 2. Bands of registers are hashed; representatives that agree on a band are candidates.
 3. Within a band's bucket, members are compared with a few central members only, not with each other, so work stays
-   in proportion to the bucket. Members that stay outside the central members' component meet other pivots in another round.
+   in proportion to the bucket.
 4. The similarity of a candidate pair is first estimated by joint likelihood of both sketches, then computed exactly
    on the full sets. Only exact links count.
-5. Links are joined to connected components.
+5. Members that this leaves outside the central members' component are compared on full sets, block by block, with all that
+   they could be linked to.
+6. Links are joined to connected components.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ REGISTERS = BANDS * BAND_WIDTH
 BASE, RATE = 1.001, 20.0
 #: Four standard errors of the estimate, which rests on 160 registers.
 MARGIN = 0.15
+#: Shingles in one block of full sets, about 2 MB.
+BLOCK = 1 << 18
 _draw = np.random.RandomState(20)
 FACTORS = _draw.randint(0, 2 ** 62, REGISTERS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _draw.randint(0, 2 ** 62, REGISTERS).astype(np.uint64)
@@ -151,13 +155,68 @@ def full_sets(rows: DataFrame, id_type: str, shingle_size: int) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {id_type}, hashes binary")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_size: int = 5, rounds: tuple[int, ...] = (4, 12),
+class SetBlock:
+    """Several non-empty sets, given as sorted arrays, laid out so that one more set is compared with all in one pass."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.elements, self.where = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marks = np.zeros(len(self.elements), dtype=np.int32)
+
+    def common_with(self, one: np.ndarray) -> np.ndarray:
+        """How many elements each set shares with `one`."""
+        at = np.minimum(np.searchsorted(self.elements, one), len(self.elements) - 1)
+        at = at[self.elements[at] == one]
+        self.marks[at] = 1
+        common = np.add.reduceat(self.marks[self.where], self.starts)
+        self.marks[at] = 0
+        return common
+
+
+def links_of_the_rest(outside: DataFrame, inside: DataFrame, sets: DataFrame, percent: int, id_type: str) -> DataFrame:
+    """Links (a, b) from documents outside a component to its members and to each other, by their full sets.
+
+    Both tables hold component, rep and root. They meet in blocks of bounded size, so a large component is spread over
+    many tasks. Of several links from one document to one root in a block, one is returned.
+    """
+    def compare(left, right):
+        pairs = []
+        if left.num_rows and right.num_rows:
+            reps, roots = right.column("rep").to_pylist(), right.column("root").to_pylist()
+            block = SetBlock([np.frombuffer(x, dtype="<u8") for x in right.column("hashes").to_pylist()])
+            for rep, root, hashes in zip(*(left.column(c).to_pylist() for c in ("rep", "root", "hashes"))):
+                one = np.frombuffer(hashes, dtype="<u8")
+                common = block.common_with(one)
+                near = np.flatnonzero(100 * common >= percent * (len(one) + block.sizes - common))
+                pairs += [(rep, other) for other in {roots[i]: reps[i] for i in near if roots[i] != root}.values()]
+        kind = left.schema.field("rep").type
+        return pa.table({"a": pa.array([a for a, _ in pairs], kind), "b": pa.array([b for _, b in pairs], kind)})
+
+    def dealt(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        rows = rows.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+        blocks = rows.groupBy("component").agg(F.ceil(F.sum(F.octet_length("hashes")) / (8 * BLOCK)).alias(f"{name}_blocks"))
+        return rows, blocks
+
+    (outside, few), (inside, many) = dealt(outside, "left"), dealt(inside.union(outside), "right")
+    blocks = few.join(many, "component")
+    own = lambda count: F.pmod(F.xxhash64("rep"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    columns = ("component", "rep", "root", "hashes")
+    left = outside.join(blocks, "component").select(*columns, own("left_blocks").alias("x"), every("right_blocks").alias("y"))
+    right = inside.join(blocks, "component").select(*columns, every("left_blocks").alias("x"), own("right_blocks").alias("y"))
+    right = right.toDF(*right.columns)  # both sides read the same tables
+    keys = ("component", "x", "y")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_size: int = 5, pivots: int = 4,
                           id_col: str = "doc_id", text_col: str = "text", workspace: Workspace | None = None) -> DataFrame:
     """One row per document: doc_id, n_shingles (set size) and component_id.
 
     Documents are linked if their shingle sets share at least `percent` per cent of their union; component_id is the smallest id
     that links lead to, the document's own included. A text that is null or without words is linked with nothing.
-    `rounds` gives the pivots per bucket of each round; buckets with up to rounds[0] members are compared completely.
+    `pivots` is the number of central members of a bucket that its other members are compared with first.
     """
     workspace = workspace or Workspace(documents.sparkSession, purpose="near-duplicates")
     rows = id_and_text(documents, id_col, text_col)
@@ -175,27 +234,25 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_size:
     sets = workspace.stash(full_sets(rows.join(members.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
                                      .dropDuplicates(["doc_id"]), id_type, shingle_size), "sets")
 
-    links, roots = None, None
-    for number, pivots in enumerate(rounds):
-        placed = buckets.join(members, "rep")
-        if roots is None:
-            outside = central = placed
-        else:
-            # the component of a bucket's most central member supplies the pivots; only members outside it still need any
-            placed = placed.filter(F.col("members") > rounds[0]).join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-            placed = workspace.stash(placed.withColumn("root", F.coalesce("root", "rep")), "placed")
-            main = placed.groupBy("key").agg(F.max(F.struct("weight", "root"))["root"].alias("main"))
-            placed = placed.join(main, "key")
-            outside, central = placed.filter("root <> main"), placed.filter("root = main")
-        chance = F.pmod(F.xxhash64("rep", F.lit(number)), F.lit(1 << 20)) / float(1 << 20) if number else F.lit(0)
-        order = Window.partitionBy("key").orderBy((F.col("weight") * (1 + chance)).desc(), "rep")
-        pivot = central.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots).select("key", F.col("rep").alias("pivot"))
-        pairs = outside.join(pivot, "key").filter("rep <> pivot").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b"))
-        pairs = workspace.stash(pairs.distinct(), "pairs")
-        near = workspace.stash(likely(pairs, sketches, percent / 100, id_type), "likely")
-        found = workspace.stash(confirmed(near, sets, percent, id_type), "confirmed")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links, workspace)
+    placed = buckets.join(members, "rep")
+    order = Window.partitionBy("key").orderBy(F.col("weight").desc(), "rep")
+    pivot = placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots).select("key", F.col("rep").alias("pivot"))
+    pairs = placed.join(pivot, "key").filter("rep <> pivot").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b"))
+    pairs = workspace.stash(pairs.distinct(), "pairs")
+    near = workspace.stash(likely(pairs, sketches, percent / 100, id_type), "likely")
+    links = workspace.stash(confirmed(near, sets, percent, id_type), "confirmed")
+    roots = connected_components(links, workspace)
+
+    # in buckets with more members than pivots, those outside the most central member's component may lack links
+    rooted = members.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    rooted = workspace.stash(rooted, "rooted")
+    placed = buckets.filter(F.col("members") > pivots).join(rooted, "rep")
+    main = placed.groupBy("key").agg(F.max(F.struct("weight", "root"))["root"].alias("component"))
+    outside = placed.join(main, "key").filter("root <> component").select("component", "rep", "root").distinct()
+    outside = workspace.stash(outside, "outside")
+    inside = rooted.select(F.col("root").alias("component"), "rep", "root").join(outside.select("component").distinct(), "component", "left_semi")
+    more = workspace.stash(links_of_the_rest(outside, inside, sets, percent, id_type), "rest")
+    roots = connected_components(links.union(more), workspace)
 
     named = everything.select("doc_id", "n_shingles", "set_hash").join(classes, "set_hash", "left")
     named = named.join(roots.withColumnRenamed("node", "rep"), "rep", "left")
