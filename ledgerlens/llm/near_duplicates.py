@@ -252,7 +252,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_size:
     outside = workspace.stash(outside, "outside")
     inside = rooted.select(F.col("root").alias("component"), "rep", "root").join(outside.select("component").distinct(), "component", "left_semi")
     more = workspace.stash(links_of_the_rest(outside, inside, sets, percent, id_type), "rest")
-    roots = connected_components(links.union(more), workspace)
+    stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))  # the links found first, already joined
+    roots = connected_components(stars.union(more), workspace)
 
     named = everything.select("doc_id", "n_shingles", "set_hash").join(classes, "set_hash", "left")
     named = named.join(roots.withColumnRenamed("node", "rep"), "rep", "left")
