@@ -243,7 +243,7 @@ _RUNNING_SCHEMA = T.StructType([
     T.StructField("batch_id", T.IntegerType()),
     T.StructField("row_no", T.LongType()),
     T.StructField("customer_id", T.LongType()),
-    T.StructField("transaction_id", T.LongType()),
+    T.StructField("transaction_id", T.StringType()),
     T.StructField("total", T.DecimalType(25, 2)),
 ])
 
@@ -287,7 +287,7 @@ def _running_limit_scan(limit_cents: int):
                 "batch_id": pd.array(out_b, dtype="Int32"),
                 "row_no": pd.array(out_r, dtype="Int64"),
                 "customer_id": pd.array(out_c, dtype="Int64"),
-                "transaction_id": pd.array(out_t, dtype="Int64"),
+                "transaction_id": pd.Series(out_t, dtype="object"),
                 "total": pd.Series(out_total, dtype="object"),
             })
 
@@ -304,13 +304,14 @@ def running_limit_totals(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES)
     """
     limit_cents = int(rules.daily_limit * 100)
     prepared = enriched.select(
-        "batch_id", "customer_id", "row_no", "transaction_id", "strong",
+        "batch_id", "customer_id", "row_no", F.col("transaction_id").cast("string"), "strong",  # pandas would round ids beside nulls
         (F.col("amount") * F.lit(100)).cast("long").alias("amount_cents"),
         (F.col("stored_total") * F.lit(100)).cast("decimal(38,0)").cast("string").alias("stored_cents"),
     )
     ordered = (prepared.repartition("batch_id", "customer_id")
                .sortWithinPartitions("batch_id", "customer_id", "row_no"))
-    return ordered.mapInPandas(_running_limit_scan(limit_cents), schema=_RUNNING_SCHEMA)
+    found = ordered.mapInPandas(_running_limit_scan(limit_cents), schema=_RUNNING_SCHEMA)
+    return found.withColumn("transaction_id", F.col("transaction_id").cast("long"))
 
 
 def running_limit_alerts(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

@@ -80,3 +80,12 @@ def test_high_value_boundaries_and_descriptions(spark):
     out = {r.row_no: r.description for r in risk.high_value_alerts(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert out == {1: "Transaction 10,000,000 VND without strong auth",
                    3: "Transaction 10,000,002 VND without strong auth"}
+
+
+def test_running_total_keeps_large_ids_beside_nulls(spark):
+    from pyspark.sql import functions as F
+
+    large = 2 ** 53 + 1
+    rows = _rows(spark, [25, 25, 25]).withColumn("transaction_id", F.when(F.col("row_no") != 1, F.lit(large) + F.col("row_no")))
+    found = {r.row_no: r.transaction_id for r in risk.running_limit_totals(rows).collect()}
+    assert found == {0: large, 1: None, 2: large + 2}
