@@ -49,9 +49,14 @@ def _list_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
+def _make_dir(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def _array_files(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """One row per `<root>/<batch>/<table>.json`: batch_id, and the parsed array (null if malformed)."""
-    files = spark.read.text(f"{root}/*/{spec.name}.json", wholetext=True)
+    files = spark.read.option("pathGlobFilter", f"{spec.name}.json").text(f"{root}/*", wholetext=True)
     batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1).cast("int")
     parsed = F.from_json("value", T.ArrayType(_text_schema(spec)), {"mode": "PERMISSIVE"})
     return files.select(batch_id.alias("batch_id"), parsed.alias("rows"))
@@ -96,11 +101,16 @@ def write_lines(batch: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Write every table as JSON Lines under wire names, one folder per table and batch, keeping
     explicit nulls, ISO timestamps and two-decimal amounts; row_no goes out as RowNo."""
     paths = {}
+    spark = batch[BATCH_TABLES[0].name].sparkSession
     for spec in BATCH_TABLES:
         path = f"{root}/{spec.name}"
         (batch[spec.name].select(*wire_columns(spec), F.col("row_no").alias(ROW_NO_WIRE), "batch_id")
          .write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy("batch_id").json(path))
         paths[spec.name] = path
+    ids = reduce(DataFrame.union, [batch[spec.name].select("batch_id") for spec in BATCH_TABLES]).dropna().distinct().collect()
+    for path in paths.values():  # a batch without rows in a table still gets its folder
+        for row in ids:
+            _make_dir(spark, f"{path}/batch_id={row.batch_id}")
     return paths
 
 

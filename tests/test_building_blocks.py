@@ -1,5 +1,6 @@
 """Building blocks against plain computations: JSON Lines round trip, chunked running sums, quantiles."""
 
+import os
 import random
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ordering import fixed_chunks, prefix_sum
 from ledgerlens.operators.reports import exact_quantiles
 from ledgerlens.plans.files import sink_json_tables
+from ledgerlens.sources.json_batch import array_file_status, read_array_table, read_lines_table, write_lines
+from ledgerlens.sources.tables import read_landing
 
 
 def test_json_lines_round_trip_keeps_nulls_and_copies(spark, odd_dir):
@@ -49,3 +52,23 @@ def test_rows_without_order_key_or_group_are_numbered_too(spark):
     df = spark.createDataFrame(rows, "g int, k long, name string")
     got = {r.name: r.n for r in position(df, ["g"], ["k", "name"], "n").collect()}
     assert got == {"a": 1, "b": 2, "d": 3, "c": 4, "f": 1, "e": 2}
+
+
+def test_json_lines_have_a_folder_for_every_batch_and_table(spark, small_dir, scratch):
+    batch = read_landing(spark, small_dir)
+    ids = sorted(r.batch_id for r in batch["transactions"].select("batch_id").distinct().collect())
+    batch["devices"] = batch["devices"].filter(F.col("batch_id") != ids[0])
+    paths = write_lines(batch, f"{scratch}/lines")
+    for path in paths.values():
+        assert {f"batch_id={b}" for b in ids} <= set(os.listdir(path))
+    assert read_lines_table(spark, f"{scratch}/lines", "devices").count() == batch["devices"].count()
+
+
+def test_a_table_without_any_file_is_reported_missing(spark, scratch):
+    os.makedirs(f"{scratch}/7")
+    with open(f"{scratch}/7/customers.json", "w") as f:
+        f.write('[{"CustomerID": 1}, {"CustomerID": 2}]')
+    status = {r.table_name: (r.status, r.n_rows) for r in array_file_status(spark, scratch).collect()}
+    assert status.pop("customers") == ("ok", 2)
+    assert len(status) == 4 and set(status.values()) == {("missing", 0)}
+    assert read_array_table(spark, scratch, "transactions").count() == 0
