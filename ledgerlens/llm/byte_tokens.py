@@ -32,10 +32,12 @@ def cut_pieces(text: str) -> list[str]:
     """The text's pieces; every one but the first follows a blank or starts with its line end.
 
     The quick cut also separates single line ends, which are boundaries too. It holds if all white space is
-    single blanks and line ends; other texts are cut at their single blanks only.
+    single blanks and line ends between words; other texts are cut at their single blanks only.
     """
-    pieces = text.replace("\n", " \n").split(" ")
-    return pieces if len(text.split()) == len(pieces) else SINGLE_BLANK.split(text)
+    pieces, words = text.replace("\n", " \n").split(" "), text.split()
+    # one white-space character between any two words, and as many blanks and line ends: there is no other white space
+    quick = len(words) == len(pieces) and len(" ".join(words)) == len(text)
+    return pieces if quick else SINGLE_BLANK.split(text)
 
 
 def byte_characters() -> dict[int, str]:
