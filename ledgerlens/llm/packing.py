@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_tokens import ids_to_bytes, worker_cache
-from ledgerlens.llm.tables import id_and_text, slices
+from ledgerlens.llm.tables import id_and_text, slices, types
 from ledgerlens.sources.workspace import Workspace
 
 
@@ -111,11 +111,11 @@ def plan_layout(histogram: np.ndarray, window: int) -> tuple[np.ndarray, int]:
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int = 0,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Cuts each document's ids, closed by `end_id`, into pieces of at most `window` ids.
 
-    Returns doc_id, start, length, doc_tokens and ids (binary, little-endian unsigned 32-bit). A null or empty text is
-    the closing id alone.
+    Returns doc_id, start, length, doc_tokens, ids (binary, little-endian unsigned 32-bit) and the columns named in
+    `carry`. A null or empty text is the closing id alone.
     """
     closing = ids_to_bytes([end_id])
 
@@ -132,14 +132,15 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, window: int = 102
                     lengths.append(min(window, total - start))
                     totals.append(total)
                     ids.append(data[4 * start: 4 * (start + window)])
+            which = pa.array(which, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(which, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array(totals, pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                [rows.column(0).take(which), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
+                 pa.array(totals, pa.int64()), pa.array(ids, pa.binary()), *(c.take(which) for c in rows.columns[2:])],
+                names=["doc_id", "start", "length", "doc_tokens", "ids", *carry])
 
-    kept = id_and_text(documents, id_col, text_col)
+    kept = id_and_text(documents, id_col, text_col, carry)
     id_type = kept.schema["doc_id"].dataType.simpleString()
-    return kept.mapInArrow(cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
+    return kept.mapInArrow(cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary{types(kept, carry)}")
 
 
 def pack_pieces(pieces: DataFrame, window: int = 1024, workspace: Workspace | None = None) -> DataFrame:
