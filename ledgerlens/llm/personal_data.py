@@ -34,6 +34,15 @@ LABELLED_EXAMPLES = (
     "hash 24be64439e3e49cf46b2d7c9 done", "item A123 or B-45 sold", "scores 3-2 and 10-7 won", "from 1914-1918 there", "isbn 978-3-16-148410-0 print",
     "@home and @work tags", "follow @someone2 now", "pi is 3.14159 roughly", "zip 12345 or 12345-6789 area", "between 100 200 and 300", "sum 123 456 789 total",
     "numbers 12 345 678 people", "room 101", "1. first 2. second", "x1 y2 z3", "5 000 000 units", "10 000 units", "2024 01 05 log", "12:30:45.123 error", "0.5 0.25 0.125",
+    "mobile [phone 0301 12345] works", "tel [phone 02041 56789] home", "mobile [phone 0151-23456789] works", "tel [phone 040/1234567] office",
+    "fax [phone (04123) 56789] office", "tel [phone (030) 12345678] home", "numéro [phone 06-12-34-56-78] merci", "call [phone 07700 900123] today",
+    "order 234567 shipped", "part 0042 sold", "id 0012345 ok", "code 004512 entered", "at 00:15 and 08:05 sharp", "on 05.01.2024 we met", "on 01/05/2024 we met",
+    "(1998) 250 copies", "(2019) 123456 copies", "see (12) and (345) there", "invoice 2024 123456 paid", "in 1850 1234567 people", "rows 0001 0002 0003 follow",
+    "rate 0.05 of 1500", "lines 10-15 and 100-250", "from 2019-2024 there", "about 1,234,567 people", "key 12345678901234 set", "point 51.5074 0.1278 there",
+    "a 1234-5678 b", "level 07 of 12", "file 0007.txt opened", "in 05 1234 cases", "1500 234567 total", "19 1234567 total", "build 20240105 done", "1/2 and 3/4 cups",
+    "llame al [phone 612 345 678] hoy", "móvil [phone 699 123 456] casa",
+    "on 2024-05-17 [phone 0301 12345] rang", "then [phone 0301 12345] 2024-05-17 again", "on 2024-05-17 [phone (286) 555-5136] rang", "then [phone (286) 555-5136] 2024-05-17 again",
+    "rows 10000 20000 follow", "steps 200 3000 40000 long", "pairs 54321 98765 match",
 )
 
 RUN = re.compile("[0-9]+")
@@ -93,10 +102,16 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def shape(word: str) -> str:
-    """Digit runs become their length, letter runs one letter; other characters stay."""
+def shape(word: str) -> tuple[str, str]:
+    """The exact and the coarse shape of a word: letter runs become one letter, and other characters stay. Digit runs become
+    their length, or else the class of their length, with a mark if the first of several digits is 0."""
     word = re.sub("[^\\W\\d_]+", "a", word[:64])
-    return re.sub("[0-9]+", lambda m: f"<{len(m[0])}>", word)
+    return RUN.sub(lambda m: f"<{len(m[0])}>", word), RUN.sub(lambda m: ("0" if m[0][0] == "0" and len(m[0]) > 1 else "") + length_class(len(m[0])), word)
+
+
+def length_class(n: int) -> str:
+    """One or two digits, and groups of about the length of an area code, a local number, a whole number or more."""
+    return str(n) if n < 3 else "area" if n < 6 else "local" if n < 9 else "whole" if n < 13 else "long"
 
 
 def cut_words(text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -119,15 +134,19 @@ class ChainModel:
     labels = (None, *((kind, first) for kind in KINDS for first in (True, False)))
 
     @staticmethod
-    def describe(shapes: list[str]) -> list[tuple[str, str, str]]:
-        around = ["^", *shapes, "$"]
-        return [(x, f"{before}~{x}", f"{x}~{after}") for before, x, after in zip(around, around[1:], around[2:])]
+    def describe(shapes: list[tuple[str, str]], exact: bool = True) -> list[list[str]]:
+        """The features of each word: its shapes, alone and with those of the words beside it, and one that all words have."""
+        out: list[list[str]] = [["any"] for _ in shapes]
+        for kind, level in enumerate(("exact", "coarse")):
+            if exact or level == "coarse":
+                around = ["^", *(s[kind] for s in shapes), "$"]
+                for names, before, x, after in zip(out, around, around[1:], around[2:]):
+                    names += [f"{level} {x}", f"{level} {before}~{x}", f"{level} {x}~{after}"]
+        return out
 
-    def emissions(self, shapes: list[str]) -> np.ndarray:
+    def emissions(self, shapes: list[tuple[str, str]]) -> np.ndarray:
         scores = np.zeros((len(shapes), len(self.labels)))
         for row, names in zip(scores, self.describe(shapes)):
-            if names[0] not in self.features:
-                row[0] = 20.0  # a shape never seen labelled is ordinary text
             for name in names:
                 if (k := self.features.get(name)) is not None:
                     row += self.weights[k]
@@ -163,18 +182,23 @@ def read_example(example: str) -> tuple[str, list[tuple[str, int, int]]]:
     return text + example[position:], spans
 
 
-def train(examples=LABELLED_EXAMPLES, rounds: int = 150, rate: float = 0.3, decay: float = 0.002) -> ChainModel:
-    """Maximum likelihood with weight decay by gradient ascent; the gradient comes from forward and backward sums."""
+def train(examples=LABELLED_EXAMPLES, rounds: int = 150, rate: float = 0.3, decay: float = 0.0002) -> ChainModel:
+    """Maximum likelihood with weight decay by gradient ascent; the gradient comes from forward and backward sums.
+
+    Each weight's steps shrink with its past slopes, as features that all words have would otherwise overshoot.
+    """
     model, chains = ChainModel({}, np.zeros((0, 0)), np.zeros((9, 9))), []
     for example in examples:
         text, spans = read_example(example)
         for match in CHAIN.finditer(text):
             words = cut_words(text, *match.span())
             gold = [next((ChainModel.labels.index((k, start == s)) for k, s, e in spans if s <= start < e), 0) for start, _ in words]
-            names = ChainModel.describe([shape(text[s:e]) for s, e in words])
-            chains.append(([[model.features.setdefault(x, len(model.features)) for x in row] for row in names], gold))
+            for exact in (True, False):  # once without exact shapes, as in a text whose shapes are new
+                names = ChainModel.describe([shape(text[s:e]) for s, e in words], exact)
+                chains.append(([[model.features.setdefault(x, len(model.features)) for x in row] for row in names], gold))
     n = len(ChainModel.labels)
     model.weights = np.zeros((len(model.features), n))
+    steep, steep_between = np.full_like(model.weights, 1e-6), np.full_like(model.transitions, 1e-6)
     for _ in range(rounds):
         slope, between = -decay * len(chains) * model.weights, -decay * len(chains) * model.transitions
         for rows, gold in chains:
@@ -194,8 +218,10 @@ def train(examples=LABELLED_EXAMPLES, rounds: int = 150, rate: float = 0.3, deca
                 if t:
                     between -= np.exp(ahead[t - 1][:, None] + model.transitions + emit[t] + behind[t] - total)
                     between[gold[t - 1], gold[t]] += 1
-        model.weights += rate * slope
-        model.transitions += rate / 10 * between
+        steep += slope ** 2
+        steep_between += between ** 2
+        model.weights += rate * slope / np.sqrt(steep)
+        model.transitions += rate * between / np.sqrt(steep_between)
     return model
 
 
@@ -229,11 +255,20 @@ def chain_spans(texts: list[str], model: ChainModel) -> list[list[tuple[str, int
     return found
 
 
+def hide(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with a letter for each character of the spans, so that no chain runs through them."""
+    parts, position = [], 0
+    for _, start, end in spans:
+        start = max(start, position)
+        parts += [text[position:start], "x" * (end - start)]
+        position = max(position, end)
+    return "".join([*parts, text[position:]])
+
+
 def all_spans(texts: list[str], model: ChainModel) -> list[list[tuple[str, int, int, bool]]]:
-    """Pattern spans (marked True) and those spans of the field that overlap none of them."""
-    out = []
-    for text, more in zip(texts, chain_spans(texts, model)):
-        base = pattern_spans(text)
+    """Pattern spans (marked True) and those spans that the field finds in the text between them."""
+    out, found = [], [pattern_spans(t) for t in texts]
+    for base, more in zip(found, chain_spans([hide(t, s) if s else t for t, s in zip(texts, found)], model)):
         new = [m for m in more if all(m[2] <= s or e <= m[1] for _, s, e in base)]
         out.append(sorted([(*s, True) for s in base] + [(*s, False) for s in new], key=lambda s: (s[1], KINDS.index(s[0]))))
     return out
