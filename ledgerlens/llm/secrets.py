@@ -1,8 +1,8 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
 Three patterns give the candidates. Each candidate value is hashed and counted over the whole corpus: in how many
-repositories and at how many owners it occurs. A value that several owners share is an example copied around; a
-random-looking value of one owner is reported as live. All steps are built-in SQL functions.
+repositories and at how many owners it occurs. A value that several owners share, or that one owner has in many
+repositories, is an example copied around; any other random-looking value is reported as live. All steps are built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -42,13 +42,13 @@ def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
-def find_secrets(documents: DataFrame, shared_by: int = 2, id_col: str = "doc_id", text_col: str = "text",
+def find_secrets(documents: DataFrame, shared_by: int = 2, copied_to: int = 10, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str = "source", repository_col: str = "doc_id", workspace: Workspace | None = None) -> DataFrame:
     """One row per document: doc_id and spans (kind, start, end; code points), sorted by start and then kind.
 
-    Beside the kinds of PATTERNS, a span is also reported as `example` if at least `shared_by` owners have its value, and as
-    `live` if only one repository owner has it and it looks random. A null owner counts as one owner. A null or
-    empty text has no spans.
+    Beside the kinds of PATTERNS, a span is also reported as `example` if at least `shared_by` owners or `copied_to`
+    repositories have its value, and as `live` if fewer have it and it looks random. All null owners count as one owner, so
+    there only the number of repositories tells. A null or empty text has no spans.
     """
     workspace = workspace or Workspace(documents.sparkSession, purpose="secrets")
     rows = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
@@ -59,7 +59,7 @@ def find_secrets(documents: DataFrame, shared_by: int = 2, id_col: str = "doc_id
     values = found.filter(F.size("found") > 0).select("row", "owner", "repository", F.explode(F.array_distinct(F.col("found.value"))).alias("value"))
     per_owner = values.groupBy("value", "owner", "repository").agg(F.lit(1)).groupBy("value", "owner").agg(F.count("*").alias("n"))
     spread = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    shared = spread.filter(F.col("owners") >= shared_by).select("value", "owners", "repositories")
+    shared = spread.filter((F.col("owners") >= shared_by) | (F.col("repositories") >= copied_to)).select("value")
     known = values.join(shared, "value").groupBy("row").agg(F.collect_set("value").alias("shared"))
 
     order = F.create_map(*(F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair))
