@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers over words, in built-in SQL functions.
 
-A text is read as a row of units: words, with very long ones cut every 16 characters. Of all stretches of four units,
+A text is read as a row of units: words, with very long ones (and text that has no blanks) cut at places that their own
+characters choose. Of all stretches of four units,
 those whose smallest unit hash lies at an edge are chosen. The choice depends on nothing outside the stretch, so an
 edit disturbs only the stretches it touches and equal passages give equal anchors wherever they stand. The
 fingerprint is the sorted sample of the smallest anchor hashes.
@@ -12,6 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FINGERPRINT_SIZE = 64
+#: From here on lie most scripts that are written without blanks; in a long run each of their characters is a unit.
+WIDE = r"\x{700}-\x{10FFFF}"
+#: Every eighth character below ends a unit in a long run.
+CLOSING = "".join(rf"\x{{{c:x}}}" for c in range(0x25, 0x700, 8))
+UNIT = rf"(?<!\S)\S{{1,16}}(?!\S)|[{WIDE}]|(?=\S)[^\s{WIDE}{CLOSING}]*+[{CLOSING}]?+"
 
 
 def let(value: Column, use) -> Column:
@@ -24,7 +30,7 @@ def closed_syncmers(text: Column) -> Column:
 
     A text of one to three units is one anchor; an empty or null text has none.
     """
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
 
     def choose(h: Column) -> Column:
         def at(i: Column) -> Column:
@@ -84,16 +90,18 @@ def fingerprint_edits(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     In the copy, the last third of the text is replaced by the beginning of the next document (descending id). Returns doc_id,
-    n_chars, edited_text, fingerprint, edited_fingerprint, near_edited and near_next. A null text counts as empty.
+    n_chars, edited_text, fingerprint, edited_fingerprint, near_edited, near_next and anchors (all anchors of the text with
+    their positions). A null text counts as empty.
     """
     rows = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = with_next_row(rows.withColumn("sample", sample(F.col("text"))), "doc_id", ["text", "sample"])
     n = F.length("text")
     cut = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited_text"), "sample", "next_sample")
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited_text"), "sample", "next_sample",
+                       closed_syncmers(F.col("text")).alias("anchors"))
     rows = rows.withColumn("edited_sample", sample(F.col("edited_text")))
     return rows.select("doc_id", "n_chars", "edited_text", to_text(F.col("sample")).alias("fingerprint"),
                        to_text(F.col("edited_sample")).alias("edited_fingerprint"),
                        likeness(F.col("sample"), F.col("edited_sample")).alias("near_edited"),
-                       likeness(F.col("sample"), F.col("next_sample")).alias("near_next"))
+                       likeness(F.col("sample"), F.col("next_sample")).alias("near_next"), "anchors")

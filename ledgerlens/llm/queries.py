@@ -84,10 +84,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness."""
+    """Fingerprints of every document and of an edited copy, with their likeness and the document's anchors."""
     found = fingerprints.fingerprint_edits(read_documents(spark, folder))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
-                        "edited_fingerprint", "near_edited", "near_next")
+                        "edited_fingerprint", "near_edited", "near_next", "anchors")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
