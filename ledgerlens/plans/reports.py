@@ -95,13 +95,13 @@ def all_reports(store: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_dashboard(spark: SparkSession, store: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Recompute every report over `store` and save each small result table under `out_dir`/<report>.
+    """Recompute every report over `store` and save each result table under `out_dir`/<report>.
 
     Returns one row per report with its row count, read back from what was written.
     """
     names = []
     for name, df in all_reports(store).items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         names.append(name)
     parts = [spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(n).alias("report"), "n_rows", F.lit(f"{out_dir}/{n}").alias("path")) for n in names]

@@ -87,3 +87,12 @@ def test_approximate_quartiles_are_members_within_rank_error(spark, small_dir):
 def test_dashboard_refresh_writes_every_report(spark, small_dir):
     out = {r.report: r.n_rows for r in jobs.dashboard_refresh(spark, small_dir).collect()}
     assert out["table_counts"] == 6 and out["amount_histogram"] == 30 and out["auth_success_rate"] == 1
+
+
+def test_a_report_with_a_row_per_customer_is_written_by_several_tasks(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins tables as small as these
+    try:
+        path = {r.report: r.path for r in jobs.dashboard_refresh(spark, small_dir).collect()}["customer_alert_summary"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(path).inputFiles()) > 1
