@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import fingerprints, languages, nearest, packing, personal_data, secrets, subwords, token_counts
+from ledgerlens.llm import (entropy_model, fingerprints, languages, lexical_search, nearest, packing, personal_data, secrets,
+                            subwords, token_counts)
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.repeated_passages import without_repeated_passages
 from ledgerlens.llm.tables import read_documents
@@ -100,3 +101,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere in strings of 400 bytes, with a checksum of what is left."""
     kept = without_repeated_passages(read_documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by counts alone and by a language model; one seventh of them is held out of training."""
+    documents = read_documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    trained = entropy_model.train(documents.filter(~held_out))
+    return entropy_model.score_texts(documents, trained).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(trained.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.top_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
