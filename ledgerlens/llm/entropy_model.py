@@ -308,6 +308,7 @@ def score_texts(documents: DataFrame, trained: Trained, workspace: Workspace | N
                  .groupBy("row_id").agg(F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("rare_gain"), F.sum("times").alias("found")))
     joined = scored.withColumn("n_rare", F.size("rare")).drop("rare").join(looked_up, "row_id", "left")
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
-    return joined.select("doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
+    known = F.col("n_tokens") - F.col("n_rare") + F.coalesce("found", F.lit(0)) if trained.n_tokens else F.lit(0).cast("long")
+    return joined.select("doc_id", "n_tokens", known.alias("n_known"),
                          (gain - F.col("n_tokens") * log10(trained.n_tokens + trained.n_words + 1)).alias("unigram_score"),
                          (gain + F.col("chance")).alias("score"))
