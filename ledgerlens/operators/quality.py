@@ -10,13 +10,14 @@ foreign_key        a foreign key names no accepted parent row of the same batch
 parent_not_loaded  no row of the parent table in the batch got past the required checks
 exists             the accepted row's key is already in the store
 
-Row order within a batch (row_no) decides duplicates. The in-batch checks do not read the store, so
-they are computed for all batches by one plan (`in_batch_checks`); `store_checks` adds the store-
-dependent verdicts. A row that equals a rejected row of the same batch in every column (row_no aside)
-is removed with it (verdict copy_of_rejected), as rows are matched by value.
-
-Every step is a join or a grouped aggregate keyed by batch_id: no window spans a batch, and the
-two-key customer deduplication is decided in rounds over the conflicting rows only.
+Row order within a batch (row_no) decides duplicates. A row that equals a rejected row of the same batch
+in every column (row_no aside) is removed with it (verdict copy_of_rejected), as rows are matched by value.
+
+All batches are decided together, parents first, and each as if the batches before it had been loaded one
+after another. What a batch needs to know of the others and of the store is a few facts per key: since
+when it is stored, and in which batches a row holding it was accepted and kept. Decisions are made on keys
+alone: the store's keys are cut to those the batches name, child tables look their parents up in the small
+tables of facts, and a table's full rows are read only where they are written out.
 """
 
 from __future__ import annotations
@@ -53,13 +54,42 @@ RAW_NID = "__national_id_raw"
 ISSUE_COLUMNS = ["table_name", "batch_id", "row_no", "rule", "column_name", "value", "message"]
 
 
+# Since when a key is stored, if it was there before all batches.
+BEFORE_ALL = -(2 ** 31)
+
+VIOLATION = "violation"
+ORPHAN = "orphan"
+
+
+@dataclass(frozen=True)
+class Options:
+    """How batches are checked; the defaults follow the rules above, with the store as given.
+
+    store_grows      a batch's verdicts count what earlier batches loaded as stored
+    stored_parents   a foreign key also passes when the store holds the parent
+    keep_first_copy  an accepted row stays clean although a copy of it is rejected
+    limit_lengths    rows with text too long for the store are withheld from the load
+    """
+
+    store_grows: bool = False
+    stored_parents: bool = False
+    keep_first_copy: bool = False
+    limit_lengths: bool = False
+
+
 @dataclass(frozen=True)
 class Checked:
-    """Per table, every landing row with its data columns (national_id stripped) and check columns:
-    rule, column_name and value (text) of the first failing in-batch check, and `accepted` for rows
-    that passed them all."""
+    """The landing tables with, per table, one decision a row: batch_id, row_no, the primary key, the first
+    failing check (rule, column_name, value as text), verdict, `loaded`, the `reason` a clean row is withheld
+    from the load, and `unstored`, whether the store lacks a failing foreign key too."""
 
-    tables: dict[str, DataFrame]
+    landing: dict[str, DataFrame]
+    decisions: dict[str, DataFrame]
+
+    def rows(self, table: str) -> DataFrame:
+        """Full rows (national_id stripped, the raw one beside it) with their decisions."""
+        spec = TABLES[table]
+        return prepare(self.landing[table], spec).join(self.decisions[table].drop(spec.pk), on=["batch_id", "row_no"])
 
 
 def _first(conds: list[tuple[Column, Column]]) -> Column:
@@ -73,11 +103,6 @@ def _missing(spec: TableSpec, column: str) -> Column:
     return is_missing_id(column)
 
 
-def _required(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add `__missing`: the first required column that is missing (string values already stripped)."""
-    return df.withColumn("__missing", _first([(_missing(spec, c), F.lit(c)) for c in spec.required]))
-
-
 def prepare(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Strip the text keys the validator requires and keep the value as it arrived for quarantine."""
     if spec.name == "customers":
@@ -144,249 +169,214 @@ def dedupe_two_keys(candidates: DataFrame, key_a: str, key_b: str, workspace: Wo
     return _mark(candidates, accepted, ident, "__accepted")
 
 
-def _check_customers(df: DataFrame, spec: TableSpec, workspace: Workspace) -> DataFrame:
-    df = _required(prepare(df, spec), spec)
-    df = df.withColumn("__format", F.col("__missing").isNull() & ~is_twelve_digits("national_id"))
-    candidates = df.filter(F.col("__missing").isNull() & ~F.col("__format"))
-    decided = dedupe_two_keys(candidates, "customer_id", "national_id", workspace)
-    acc = decided.filter("__accepted").select("batch_id", "row_no", "customer_id", "national_id")
-    # Reason of a rejected candidate: an earlier accepted row holding its customer_id, else its national_id.
-    by_id = acc.select("batch_id", "customer_id", F.col("row_no").alias("__holder_row"))
-    by_id = by_id.groupBy("batch_id", "customer_id").agg(F.min("__holder_row").alias("__holder_row"))
-    rejected = (decided.filter(~F.col("__accepted")).select("batch_id", "row_no", "customer_id", "national_id")
-                .join(by_id, on=["batch_id", "customer_id"], how="left")
-                .select("batch_id", "row_no",
-                        F.when(F.col("__holder_row") < F.col("row_no"), F.lit("customer_id"))
-                        .otherwise(F.lit("national_id")).alias("__dup_col"),
-                        F.when(F.col("__holder_row") < F.col("row_no"), F.col("customer_id").cast("string"))
-                        .otherwise(F.col("national_id")).alias("__dup_value")))
-    accepted_rows = acc.select("batch_id", "row_no").withColumn("accepted", F.lit(True))
-    out = (df.join(rejected, on=["batch_id", "row_no"], how="left")
-           .join(accepted_rows, on=["batch_id", "row_no"], how="left"))
-    rule = _first([
-        (F.col("__missing").isNotNull(), F.lit(MISSING)),
-        (F.col("__format"), F.lit(FORMAT)),
-        (F.col("__dup_col").isNotNull(), F.lit(DUPLICATE)),
-    ])
-    column_name = _first([
-        (F.col("__missing").isNotNull(), F.col("__missing")),
-        (F.col("__format"), F.lit("national_id")),
-        (F.col("__dup_col").isNotNull(), F.col("__dup_col")),
-    ])
-    value = _first([
-        (F.col("__missing").isNotNull(), F.lit(None).cast("string")),
-        (F.col("__format"), F.col("national_id")),
-        (F.col("__dup_col").isNotNull(), F.col("__dup_value")),
-    ])
-    return (out.withColumn("rule", rule).withColumn("column_name", column_name).withColumn("value", value)
-            .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
-            .drop("__missing", "__format", "__dup_col", "__dup_value"))
-
-
-def loaded_flags(loaded: dict[str, DataFrame], parents: list[str]) -> DataFrame:
-    """One row per batch with `__loaded_<parent>`: whether any row of that parent table got past the
-    required checks. The frame has at most one row per batch, a bound that makes broadcasting it safe."""
-    parents = list(dict.fromkeys(parents))
-    tagged = reduce(DataFrame.unionByName,
-                    [loaded[p].select("batch_id", F.lit(p).alias("__parent")) for p in parents])
-    return tagged.groupBy("batch_id").agg(
-        *[F.bool_or(F.col("__parent") == F.lit(p)).alias(f"__loaded_{p}") for p in parents])
-
-
-def _check_child(df: DataFrame, spec: TableSpec, accepted_keys: dict[str, DataFrame],
-                 loaded: dict[str, DataFrame]) -> DataFrame:
-    """Required fields, foreign keys to accepted parents of the batch, and primary-key duplicates."""
-    df = _required(df, spec).withColumn("__req_ok", F.col("__missing").isNull())
-    df = df.join(F.broadcast(loaded_flags(loaded, [fk.parent for fk in spec.fks])), on="batch_id", how="left")
-    fk_ok_cols = []
-    fail_conds = []
-    for i, fk in enumerate(spec.fks):
-        # Accepted rows hold distinct keys per batch, so the parent keys need no further deduplication.
-        parent_keys = accepted_keys[fk.parent].select("batch_id", F.col(fk.parent_key).alias(fk.column))
-        in_parent = f"__in_parent_{i}"
-        parent_loaded = f"__loaded_{fk.parent}"
-        df = _mark(df, parent_keys.withColumn(in_parent, F.lit(True)), ["batch_id", fk.column], in_parent)
-        df = df.withColumn(parent_loaded, F.coalesce(F.col(parent_loaded), F.lit(False)))
-        ok = F.col(parent_loaded) & F.col(in_parent)
-        fk_ok_cols.append(ok)
-        fail_conds.append((~ok, fk, parent_loaded))
-    fk_ok = reduce(lambda a, b: a & b, fk_ok_cols, F.lit(True))
-    df = df.withColumn("__fk_ok", fk_ok)
-    holders = (df.filter(F.col("__req_ok") & F.col("__fk_ok"))
-               .groupBy("batch_id", spec.pk).agg(F.min("row_no").alias("__holder")))
-    df = df.join(holders, on=["batch_id", spec.pk], how="left")
-    df = df.withColumn("__dup", F.col("__req_ok") & F.coalesce(F.col("row_no") > F.col("__holder"), F.lit(False)))
-    fk_failing = F.col("__req_ok") & ~F.col("__dup") & ~F.col("__fk_ok")
-    fk_rule = _first([(cond, F.when(F.col(loaded_name), F.lit(FOREIGN_KEY)).otherwise(F.lit(PARENT_NOT_LOADED)))
-                      for cond, _, loaded_name in fail_conds])
-    fk_col = _first([(cond, F.lit(fk.column)) for cond, fk, _ in fail_conds])
-    fk_val = _first([(cond, F.col(fk.column).cast("string")) for cond, fk, _ in fail_conds])
-    rule = _first([
-        (~F.col("__req_ok"), F.lit(MISSING)),
-        (F.col("__dup"), F.lit(DUPLICATE)),
-        (fk_failing, fk_rule),
-    ])
-    column_name = _first([
-        (~F.col("__req_ok"), F.col("__missing")),
-        (F.col("__dup"), F.lit(spec.pk)),
-        (fk_failing, fk_col),
-    ])
-    value = _first([
-        (~F.col("__req_ok"), F.lit(None).cast("string")),
-        (F.col("__dup"), F.col(spec.pk).cast("string")),
-        (fk_failing, fk_val),
-    ])
-    helper = [c for c in df.columns if c.startswith("__")]
-    return (df.withColumn("rule", rule).withColumn("column_name", column_name).withColumn("value", value)
-            .withColumn("accepted", F.col("__req_ok") & ~F.col("__dup") & F.col("__fk_ok"))
-            .drop(*helper))
-
-
-def in_batch_checks(batch: dict[str, DataFrame], workspace: Workspace | None = None) -> Checked:
-    """The store-independent checks of every batch, in table order. Each table's result is written to
-    the workspace: a child table's plan then reads its parents' accepted keys from there."""
-    ws = workspace if workspace is not None else Workspace(batch["customers"].sparkSession, purpose="checks")
-    accepted_keys: dict[str, DataFrame] = {}
-    loaded: dict[str, DataFrame] = {}
-    out: dict[str, DataFrame] = {}
-    for spec in BATCH_TABLES:
-        df = batch[spec.name]
-        if spec.name == "customers":
-            checked = _check_customers(df, spec, ws)
-            past_required = checked.filter(F.col("rule").isNull() | (F.col("rule") == F.lit(DUPLICATE)))
-        else:
-            checked = _check_child(df, spec, accepted_keys, loaded)
-            past_required = checked.filter(F.col("rule").isNull() | (F.col("rule") != F.lit(MISSING)))
-        checked = ws.stash(checked, f"in-batch-{spec.name}")
-        out[spec.name] = checked
-        accepted_keys[spec.name] = checked.filter("accepted").select("batch_id", spec.pk)
-        loaded[spec.name] = past_required.select("batch_id").distinct()
-    return Checked(out)
-
-
-def store_checks(checked: Checked, store: dict[str, DataFrame]) -> Checked:
-    """Reject accepted rows whose key is already stored (customers: customer_id, else national_id)."""
-    out: dict[str, DataFrame] = {}
-    for spec in BATCH_TABLES:
-        df = checked.tables[spec.name]
-        stored = store[spec.name]
-        stored_pk = _keys(stored.filter(F.col(spec.pk).isNotNull()), [spec.pk], "__stored_pk")
-        df = _mark(df, stored_pk, [spec.pk], "__stored_pk")
-        conds = [(F.col("accepted") & F.col("__stored_pk"), F.lit(spec.pk), F.col(spec.pk).cast("string"))]
-        if spec.name == "customers":
-            stored_nid = _keys(stored.filter(F.col("national_id").isNotNull()), ["national_id"], "__stored_nid")
-            df = _mark(df, stored_nid, ["national_id"], "__stored_nid")
-            conds.append((F.col("accepted") & F.col("__stored_nid"), F.lit("national_id"), F.col("national_id")))
-        hit = _first([(c, F.lit(True)) for c, _, _ in conds])
-        df = (df.withColumn("__exists", F.coalesce(hit, F.lit(False)))
-              .withColumn("rule", F.when(F.col("__exists"), F.lit(EXISTS)).otherwise(F.col("rule")))
-              .withColumn("column_name", F.when(F.col("__exists"), _first([(c, n) for c, n, _ in conds]))
-                          .otherwise(F.col("column_name")))
-              .withColumn("value", F.when(F.col("__exists"), _first([(c, v) for c, _, v in conds]))
-                          .otherwise(F.col("value")))
-              .drop("__stored_pk", "__stored_nid", "__exists"))
-        out[spec.name] = df
-    return Checked(out)
-
-
-def mark_copies(checked: Checked) -> Checked:
-    """Add `copy`: the row equals an in-batch-rejected row of the same batch in every data column.
-
-    For a row that passes the in-batch checks this is already final: rows equal in every column share
-    their key, and every other row holding an accepted row's key is rejected within the batch, so store
-    checks can turn an accepted row into a rejected one but never create a new rejected copy of it.
-    """
-    out: dict[str, DataFrame] = {}
-    for spec in BATCH_TABLES:
-        df = checked.tables[spec.name]
-        data_cols = ["batch_id"] + spec.names
-        rejected = df.filter(F.col("rule").isNotNull()).select(*data_cols).distinct().withColumn("__copy", F.lit(True))
-        cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in data_cols]
-        out[spec.name] = (df.alias("l").join(rejected.alias("r"), on=reduce(lambda a, b: a & b, cond), how="left")
-                          .select("l.*", F.coalesce(F.col("r.__copy"), F.lit(False)).alias("copy")))
-    return Checked(out)
-
+def _narrow(df: DataFrame, spec: TableSpec, options: Options) -> DataFrame:
+    """What decisions need of a row: its keys, a digest of all columns, the first missing key, whether text is too long."""
+    df = prepare(df, spec)
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in spec.names])
+    limits = [F.length(c.name) > F.lit(c.max_len) for c in spec.columns if c.max_len and options.limit_lengths]
+    too_long = reduce(lambda a, b: a | b, (F.coalesce(x, F.lit(False)) for x in limits), F.lit(False))
+    keys = dict.fromkeys([spec.pk, *spec.unique, *(fk.column for fk in spec.fks)])
+    return df.select("batch_id", "row_no", *keys, F.xxhash64(nulls, *spec.names).alias("digest"), too_long.alias("too_long"),
+                     _first([(_missing(spec, c), F.lit(c)) for c in spec.required]).alias("missing"))
 
-def verdict_of(rule: Column, copy: Column) -> Column:
-    return (F.when(rule.isNotNull(), F.lit(REJECTED)).when(copy, F.lit(COPY_OF_REJECTED)).otherwise(F.lit(CLEAN)))
 
-
-def with_verdicts(checked: Checked) -> Checked:
-    """Add verdict: rejected when a rule is set; copy_of_rejected for a row equal to a rejected row of
-    the same batch in every data column (nulls equal, national_id stripped); else clean."""
-    out: dict[str, DataFrame] = {}
+def named_keys(landing: dict[str, DataFrame]) -> DataFrame:
+    """Every key that the batches hold or refer to: kind (its table) and key."""
+    parts = []
     for spec in BATCH_TABLES:
-        df = checked.tables[spec.name]
-        data_cols = ["batch_id"] + spec.names
-        rejected = df.filter(F.col("rule").isNotNull()).select(*data_cols).distinct().withColumn("__copy", F.lit(True))
-        cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in data_cols]
-        marked = (df.alias("l").join(rejected.alias("r"), on=reduce(lambda a, b: a & b, cond), how="left")
-                  .select("l.*", F.coalesce(F.col("r.__copy"), F.lit(False)).alias("__copy")))
-        verdict = (F.when(F.col("rule").isNotNull(), F.lit(REJECTED))
-                   .when(F.col("__copy"), F.lit(COPY_OF_REJECTED)).otherwise(F.lit(CLEAN)))
-        out[spec.name] = marked.withColumn("verdict", verdict).drop("__copy")
-    return Checked(out)
-
-
-def materialize(checked: Checked, workspace: Workspace) -> Checked:
-    """Write every table once, so later plans start from the written result instead of its lineage."""
-    return Checked({name: workspace.stash(df, f"verdicts-{name}") for name, df in checked.tables.items()})
-
-
-def validate(batch: dict[str, DataFrame], store: dict[str, DataFrame], workspace: Workspace | None = None) -> Checked:
-    """Every check of every batch: one row per landing row with rule, column_name, value and verdict.
-
-    Intermediate results are written once to the workspace (by default a new folder under the
-    session's checkpoint folder), so each table's checks run once however many outputs read them.
+        keys = [(spec.name, spec.pk)] + [(fk.parent, fk.column) for fk in spec.fks]
+        parts.append(landing[spec.name].select(F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key"))
+                                                                  for k, c in keys]))))
+    return reduce(DataFrame.unionByName, parts).filter("key IS NOT NULL").distinct()
+
+
+def stored_keys(store: dict[str, DataFrame], named: DataFrame) -> DataFrame:
+    """Those of the named keys that the store holds."""
+    stored = [store[s.name].select(F.lit(s.name).alias("kind"), F.col(s.pk).alias("key")) for s in BATCH_TABLES]
+    return reduce(DataFrame.unionByName, stored).join(named, on=["kind", "key"], how="left_semi").distinct()
+
+
+def _flag(df: DataFrame, keys: DataFrame, on: list[str], flag: str) -> DataFrame:
+    """Add boolean `flag`: whether the row's `on` columns appear in `keys`, which holds each once."""
+    return df.join(keys.withColumn(flag, F.lit(True)), on=on, how="left").fillna(False, [flag])
+
+
+def _decided(df: DataFrame, spec: TableSpec, failures: list[tuple[Column, Column, Column, Column]], options: Options,
+             copy: Column, loaded: Column, violation: Column, unstored: Column) -> DataFrame:
+    """Decisions from the failing checks in order (condition, rule, column, value) and the row's part in the load."""
+    rule, column_name, value = (_first([(f[0], f[i]) for f in failures]) for i in (1, 2, 3))
+    removed = F.lit(False) if options.keep_first_copy else copy
+    verdict = F.when(rule.isNotNull(), F.lit(REJECTED)).when(removed, F.lit(COPY_OF_REJECTED)).otherwise(F.lit(CLEAN))
+    out = df.select("batch_id", "row_no", spec.pk, rule.alias("rule"), column_name.alias("column_name"), value.alias("value"),
+                    verdict.alias("verdict"), loaded.alias("loaded"), violation.alias("__violation"), unstored.alias("unstored"))
+    withheld = (F.col("verdict") == F.lit(CLEAN)) & ~F.col("loaded")
+    return out.withColumn("reason", F.when(withheld & F.col("__violation"), F.lit(VIOLATION)).when(withheld, F.lit(ORPHAN))
+                          ).drop("__violation")
+
+
+def _missing_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    no = F.lit(False)
+    return df.select("batch_id", "row_no", spec.pk, F.lit(MISSING).alias("rule"), F.col("missing").alias("column_name"),
+                     F.lit(None).cast("string").alias("value"), F.lit(REJECTED).alias("verdict"), no.alias("loaded"),
+                     no.alias("unstored"), F.lit(None).cast("string").alias("reason"))
+
+
+def _decide_customers(df: DataFrame, stored: DataFrame, store: DataFrame, one_batch: bool, options: Options,
+                      ws: Workspace) -> DataFrame:
+    spec = TABLES["customers"]
+    df = ws.stash(df.withColumn("badly_formed", F.col("missing").isNull() & ~is_twelve_digits("national_id")), "customer-keys")
+    candidates = df.filter(F.col("missing").isNull() & ~F.col("badly_formed"))
+    accepted = dedupe_two_keys(candidates, "customer_id", "national_id", ws)
+    holders = accepted.filter("__accepted").select("batch_id", "customer_id", F.col("row_no").alias("holder"))
+    copies = (candidates.groupBy("batch_id", "customer_id", "digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    national_ids = store.select("national_id").join(candidates.select("national_id"), on="national_id", how="left_semi").distinct()
+    rows = accepted.join(holders, on=["batch_id", "customer_id"], how="left")
+    rows = _flag(rows, copies, ["batch_id", "customer_id", "digest"], "copy")
+    rows = _flag(rows, stored.filter(F.col("kind") == spec.name).select(F.col("key").alias("customer_id")), ["customer_id"], "id_stored")
+    rows = _flag(rows, national_ids, ["national_id"], "national_stored")
+    copy = F.lit(False) if options.keep_first_copy else F.col("copy")
+    rows = rows.withColumn("good", F.col("__accepted") & ~copy & ~F.col("id_stored") & ~F.col("national_stored") & ~F.col("too_long"))
+    before_a = before_b = F.lit(False)
+    if one_batch:  # accepted rows of one batch share no key
+        rows = rows.withColumn("loaded", F.col("good"))
+    else:
+        rows = ws.stash(rows, "customers-in-batch")
+        good = rows.filter("good").select("batch_id", "row_no", "customer_id", "national_id")
+        loaded = dedupe_two_keys(good, "customer_id", "national_id", ws, group_cols=(), order_col="batch_id")
+        loaded = ws.stash(loaded.filter("__accepted").select("batch_id", "row_no", "customer_id", "national_id"), "customers-loaded")
+        rows = _flag(rows, loaded.select("batch_id", "row_no"), ["batch_id", "row_no"], "loaded")
+        for column, since in (("customer_id", "id_since"), ("national_id", "national_since")):
+            rows = rows.join(loaded.select(column, F.col("batch_id").alias(since)), on=column, how="left")
+        before_a, before_b = (F.coalesce(F.col(c) < F.col("batch_id"), F.lit(False)) for c in ("id_since", "national_since"))
+    same_id = ~F.col("__accepted") & F.coalesce(F.col("holder") < F.col("row_no"), F.lit(False))
+    grown = F.lit(options.store_grows)
+    id_text, national = F.col("customer_id").cast("string"), F.col("national_id")
+    failures = [(same_id, F.lit(DUPLICATE), F.lit("customer_id"), id_text),
+                (~F.col("__accepted"), F.lit(DUPLICATE), F.lit("national_id"), national),
+                (F.col("id_stored") | (grown & before_a), F.lit(EXISTS), F.lit("customer_id"), id_text),
+                (F.col("national_stored") | (grown & before_b), F.lit(EXISTS), F.lit("national_id"), national)]
+    no = F.lit(False)
+    checked = _decided(rows, spec, failures, options, F.col("copy"), F.col("loaded"), F.lit(True), no)
+    malformed = _decided(df.filter("badly_formed"), spec, [(F.lit(True), F.lit(FORMAT), F.lit("national_id"), national)], options,
+                         no, no, no, no)
+    return checked.unionByName(malformed).unionByName(_missing_rows(df.filter("missing IS NOT NULL"), spec))
+
+
+def _decide_child(df: DataFrame, spec: TableSpec, facts: dict[str, DataFrame], present: dict[str, list[int]], stored: DataFrame,
+                  one_batch: bool, options: Options) -> DataFrame:
+    """Foreign keys to accepted parents of the batch, primary-key duplicates, the store, and the row's part in the load."""
+    rows = df.filter("missing IS NULL")
+    batch, no = F.col("batch_id"), F.lit(False)
+    passes, loadable, bound, failures, unstored = F.lit(True), F.lit(True), F.lit(True), [], []
+    for i, fk in enumerate(spec.fks):
+        rows = rows.join(facts[fk.parent].select(F.col("key").alias(fk.column), *(F.col(c).alias(f"{c}_{i}") for c in ("since", "accepted", "kept"))),
+                         on=fk.column, how="left")
+        since = F.col(f"since_{i}")
+        in_store = F.coalesce(since < batch if options.store_grows else since == BEFORE_ALL, no)
+        passing = F.coalesce(F.array_contains(f"accepted_{i}", batch), no)
+        if options.stored_parents:
+            passing = passing | in_store
+        rows = rows.withColumn(f"passing_{i}", passing)
+        passes = passes & F.col(f"passing_{i}")
+        loadable = loadable & F.coalesce(since <= batch, no)
+        bound = bound & (F.coalesce(since < batch, no) | F.coalesce(F.array_contains(f"kept_{i}", batch), no))
+        rule = F.when(batch.isin(present[fk.parent]), F.lit(FOREIGN_KEY)).otherwise(F.lit(PARENT_NOT_LOADED))
+        failures.append((~F.col(f"passing_{i}"), rule, F.lit(fk.column), F.col(fk.column).cast("string")))
+        unstored.append((~F.col(f"passing_{i}"), ~in_store))
+    rows = rows.select("batch_id", "row_no", spec.pk, "digest", "too_long", passes.alias("passes"), loadable.alias("loadable"),
+                       bound.alias("bound"), F.coalesce(_first(unstored), no).alias("key_unstored"),
+                       *(_first([(f[0], f[k]) for f in failures]).alias(name) for k, name in ((1, "fk_rule"), (2, "fk_column"), (3, "fk_value"))))
+    # equal rows pass or fail together, so the holder of a key has copies exactly when its digest occurs twice
+    holders = (rows.filter("passes").groupBy("batch_id", spec.pk, "digest").agg(F.min("row_no").alias("row"), F.count(F.lit(1)).alias("n"))
+               .groupBy("batch_id", spec.pk).agg(F.min(F.struct("row", "n")).alias("holder")))
+    rows = rows.join(holders, on=["batch_id", spec.pk], how="left")
+    own = stored.filter(F.col("kind") == spec.name).select(F.col("key").alias(spec.pk))
+    rows = _flag(rows, own, [spec.pk], "pk_stored")
+    duplicate = F.coalesce(F.col("row_no") > F.col("holder.row"), no)
+    copy = F.coalesce(F.col("holder.n") > 1, no)
+    removed = no if options.keep_first_copy else copy
+    rows = rows.withColumn("duplicate", duplicate).withColumn("copy", copy).withColumn(
+        "good", F.col("passes") & ~duplicate & ~removed & ~F.col("pk_stored") & F.col("loadable") & ~F.col("too_long"))
+    loaded, earlier = F.col("good"), no
+    if not one_batch:
+        first = rows.filter("good").groupBy(spec.pk).agg(F.min("batch_id").alias("first_batch"))
+        rows = rows.join(first, on=spec.pk, how="left")
+        loaded = F.col("good") & (batch == F.col("first_batch"))
+        earlier = F.coalesce(F.col("first_batch") < batch, no)
+    exists = F.col("pk_stored") | (earlier if options.store_grows else no)
+    pk = (F.lit(spec.pk), F.col(spec.pk).cast("string"))
+    checks = [(F.col("duplicate"), F.lit(DUPLICATE), *pk), (~F.col("passes"), F.col("fk_rule"), F.col("fk_column"), F.col("fk_value")),
+              (exists, F.lit(EXISTS), *pk)]
+    checked = _decided(rows, spec, checks, options, F.col("copy"), F.coalesce(loaded, no), F.col("too_long") | earlier | ~F.col("bound"),
+                       F.col("key_unstored") & ~F.col("duplicate"))
+    return checked.unionByName(_missing_rows(df.filter("missing IS NOT NULL"), spec))
+
+
+def _key_facts(decisions: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """Per key: `since` when it is stored, and the batches in which a row holding it was `accepted` and `kept` clean."""
+    accepted = decisions.filter(F.col("rule").isNull() | (F.col("rule") == EXISTS))
+    batch, none = F.col("batch_id"), F.lit(None).cast("int")
+    facts = accepted.select(F.col(spec.pk).alias("key"), F.when(F.col("loaded"), batch).alias("since"), batch.alias("accepted"),
+                            F.when(F.col("verdict") == CLEAN, batch).alias("kept"))
+    old = stored.filter(F.col("kind") == spec.name).select("key", F.lit(BEFORE_ALL).alias("since"), none.alias("accepted"), none.alias("kept"))
+    return facts.unionByName(old).groupBy("key").agg(F.min("since").alias("since"), F.collect_set("accepted").alias("accepted"),
+                                                     F.collect_set("kept").alias("kept"))
+
+
+def validate(batch: dict[str, DataFrame], store: dict[str, DataFrame], workspace: Workspace | None = None,
+             options: Options = Options(), batch_ids: list[int] | None = None, named: DataFrame | None = None) -> Checked:
+    """Every check of every batch, and what of it a load would append: one decision per landing row.
+
+    Decisions and key facts are written once to the workspace (by default a new folder under the session's
+    checkpoint folder), so each table is decided once however many outputs read it. `batch_ids` names the
+    batches if the caller knows them, `named` the written result of `named_keys`.
     """
     ws = workspace if workspace is not None else Workspace(batch["customers"].sparkSession, purpose="validate")
-    checked = in_batch_checks(batch, ws)
-    return materialize(with_verdicts(store_checks(checked, store)), ws)
+    named = ws.stash(named_keys(batch), "named-keys") if named is None else named
+    stored = ws.stash(stored_keys(store, named), "stored-keys")
+    one_batch = batch_ids is not None and len(batch_ids) == 1
+    facts: dict[str, DataFrame] = {}
+    present: dict[str, list[int]] = {}
+    decisions: dict[str, DataFrame] = {}
+    parents = {fk.parent for spec in BATCH_TABLES for fk in spec.fks}
+    for spec in BATCH_TABLES:
+        keys = _narrow(batch[spec.name], spec, options)
+        decided = (_decide_child(keys, spec, facts, present, stored, one_batch, options) if spec.fks
+                   else _decide_customers(keys, stored, store[spec.name], one_batch, options, ws))
+        decisions[spec.name] = ws.stash(decided, f"decisions-{spec.name}")
+        if spec.name in parents:
+            past = decisions[spec.name].filter(F.col("rule").isNull() | ~F.col("rule").isin(MISSING, FORMAT))
+            present[spec.name] = sorted(r.batch_id for r in past.select("batch_id").distinct().collect())  # one row per batch
+            facts[spec.name] = ws.stash(_key_facts(decisions[spec.name], spec, stored), f"facts-{spec.name}")
+    return Checked(batch, decisions)
 
 
 def verdict_rows(checked: Checked) -> DataFrame:
     """All tables' verdicts in one frame: table_name, batch_id, row_no, verdict, rule, column_name, value."""
     parts = [df.select(F.lit(name).alias("table_name"), "batch_id", "row_no", "verdict", "rule", "column_name",
                        "value")
-             for name, df in checked.tables.items()]
+             for name, df in checked.decisions.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def clean_rows(checked: Checked, table: str) -> DataFrame:
     """The kept rows of one table with its columns (national_id stripped), batch_id and row_no."""
     spec = TABLES[table]
-    return checked.tables[table].filter(F.col("verdict") == F.lit(CLEAN)).select(*spec.names, "batch_id", "row_no")
+    return checked.rows(table).filter(F.col("verdict") == F.lit(CLEAN)).select(*spec.names, "batch_id", "row_no")
 
 
-def stored_foreign_key_issues(checked: Checked, store: dict[str, DataFrame],
-                              first_loaded: dict[str, DataFrame] | None = None) -> DataFrame:
+def stored_foreign_key_issues(checked: Checked) -> DataFrame:
     """For rows rejected on a foreign key, the (parent key, value, child table) groups still absent from
-    the parent's stored table: batch_id, table_name, column_name (the parent key), value, row_no (least).
-
-    `first_loaded` maps a parent table to (key, first_batch) rows loaded by batches of the same run: a
-    value counts as stored for a batch after the one that loaded it."""
+    the parent's stored table: batch_id, table_name, column_name (the parent key), value, row_no (least)."""
     parts = []
     for spec in BATCH_TABLES:
-        df = checked.tables[spec.name].filter(F.col("rule").isin(FOREIGN_KEY, PARENT_NOT_LOADED))
-        for fk in spec.fks:
-            failing = df.filter(F.col("column_name") == F.lit(fk.column)).select(
-                "batch_id", F.col(fk.column).alias("value"), "row_no")
-            grouped = (failing.groupBy("batch_id", "value").agg(F.min("row_no").alias("row_no"))
-                       .withColumn("table_name", F.lit(spec.name))
-                       .withColumn("column_name", F.lit(fk.parent_key)))
-            stored_keys = store[fk.parent].select(F.col(fk.parent_key).alias("value")).filter(
-                F.col("value").isNotNull())
-            missing = grouped.join(stored_keys, on="value", how="left_anti")
-            if first_loaded is not None:
-                loaded = first_loaded[fk.parent].select(F.col(fk.parent_key).alias("value"), "first_batch")
-                missing = (missing.join(loaded, on="value", how="left")
-                           .filter(F.col("first_batch").isNull() | (F.col("first_batch") >= F.col("batch_id")))
-                           .drop("first_batch"))
-            parts.append(missing)
-    combined = reduce(DataFrame.unionByName, parts)
-    # Both account columns of a transaction name the same parent key, so groups can meet twice.
-    return (combined.groupBy("batch_id", "table_name", "column_name", "value").agg(F.min("row_no").alias("row_no"))
-            .select("batch_id", "table_name", "column_name", "value", "row_no"))
+        if spec.fks:
+            parent_key = _first([(F.col("column_name") == fk.column, F.lit(fk.parent_key)) for fk in spec.fks])
+            failing = checked.decisions[spec.name].filter(F.col("unstored") & F.col("rule").isin(FOREIGN_KEY, PARENT_NOT_LOADED))
+            parts.append(failing.select("batch_id", F.lit(spec.name).alias("table_name"), parent_key.alias("column_name"),
+                                        F.col("value").cast("long").alias("value"), "row_no"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("batch_id", "table_name", "column_name", "value")
+            .agg(F.min("row_no").alias("row_no")))
 
 
 def _wire_case(column: Column, table: str | None = None) -> Column:
@@ -421,7 +411,7 @@ def issue_log(checked: Checked, stored_fk: DataFrame) -> DataFrame:
     """Every issue with its message: one per rejected row, plus one per stored foreign-key lookup miss."""
     parts = []
     for spec in BATCH_TABLES:
-        df = checked.tables[spec.name].filter(F.col("rule").isNotNull())
+        df = checked.decisions[spec.name].filter(F.col("rule").isNotNull())
         field = _wire_case(F.col("column_name"), spec.name)
         v = F.coalesce(F.col("value"), F.lit(""))
         if spec.fks:
@@ -460,7 +450,7 @@ def summary(checked: Checked, issues: DataFrame, batch_ids: DataFrame) -> DataFr
     """Per batch and table: total_rows, clean_rows, issue_count and batch_passed."""
     names = [s.name for s in BATCH_TABLES]
     counts = reduce(DataFrame.unionByName, [
-        checked.tables[n].groupBy("batch_id").agg(
+        checked.decisions[n].groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(F.col("verdict") == F.lit(CLEAN)).alias("clean_rows")).withColumn("table_name", F.lit(n))
         for n in names])

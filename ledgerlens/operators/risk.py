@@ -95,16 +95,26 @@ def last_value_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
             .agg(F.max_by(value, "row_no").alias(value)))
 
 
-def txn_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Transactions whose source account has an owner (not null, not 0) in the same batch's accounts.
+def txn_owner(transactions: DataFrame, accounts: DataFrame, stored_accounts: DataFrame | None = None) -> DataFrame:
+    """Transactions whose source account has an owner (not null, not 0) in the same batch's accounts or, if given,
+    in the stored ones.
 
     Returns the transaction columns plus `customer_id`, the owner. Unowned transactions are absent.
     """
     owners = (last_value_per_key(accounts, "account_id", "customer_id")
               .filter(~is_missing_id("customer_id"))
               .withColumnRenamed("account_id", "from_account_id"))
-    return transactions.filter(F.col("from_account_id").isNotNull()).join(
-        owners, on=["batch_id", "from_account_id"], how="inner")
+    known = transactions.filter(F.col("from_account_id").isNotNull())
+    if stored_accounts is None:
+        return known.join(owners, on=["batch_id", "from_account_id"], how="inner")
+    stored = stored_accounts.filter(~is_missing_id("customer_id")).join(
+        transactions.select(F.col("from_account_id").alias("account_id")), on="account_id", how="left_semi")
+    since = F.col(VISIBLE_AFTER) if VISIBLE_AFTER in stored.columns else F.lit(None).cast("int")
+    stored = stored.select(F.col("account_id").alias("from_account_id"), F.col("customer_id").alias("__stored_owner"), since.alias("__since"))
+    visible = F.col("__since").isNull() | (F.col("__since") < F.col("batch_id"))
+    owner = F.coalesce("customer_id", F.when(visible, F.col("__stored_owner")))
+    return (known.join(owners, on=["batch_id", "from_account_id"], how="left").join(stored, on="from_account_id", how="left")
+            .withColumn("customer_id", owner).filter(F.col("customer_id").isNotNull()).drop("__stored_owner", "__since"))
 
 
 def with_auth_method(owned: DataFrame, auth_logs: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
@@ -194,9 +204,11 @@ def with_strong_seen(owned: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Data
 
 def enrich(transactions: DataFrame, accounts: DataFrame, devices: DataFrame, auth_logs: DataFrame,
            stored_devices: DataFrame, stored_transactions: DataFrame,
-           rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """One row per owned transaction with every input of the three rules (amount null counts as 0)."""
-    owned = txn_owner(transactions, accounts)
+           rules: RiskRules = DEFAULT_RULES, stored_accounts: DataFrame | None = None) -> DataFrame:
+    """One row per owned transaction with every input of the three rules (amount null counts as 0). Owners come from
+    the batch's accounts, and from `stored_accounts` where the batch has none."""
+    owned = txn_owner(transactions, accounts, stored_accounts)
+    stored_devices = stored_devices.join(transactions.select("device_id"), on="device_id", how="left_semi")
     owned = with_auth_method(owned, auth_logs, rules)
     owned = with_device_status(owned, devices, stored_devices)
     owned = with_stored_daily_total(owned, stored_transactions)
@@ -329,14 +341,19 @@ def daily_limit_alerts(enriched: DataFrame, stored_transactions: DataFrame, stor
     and including it has a strong method.
     """
     dated = enriched.filter(F.col("ts").isNotNull()).withColumn("txn_date", txn_date("ts"))
-    wanted = dated.select("customer_id", "txn_date").distinct()
+    wanted = dated.select("batch_id", "customer_id", "txn_date").distinct()
     owners = (stored_accounts.filter(F.col("account_id").isNotNull() & F.col("customer_id").isNotNull())
               .select(F.col("account_id").alias("from_account_id"), F.col("customer_id")))
+    since = F.col(VISIBLE_AFTER) if VISIBLE_AFTER in stored_transactions.columns else F.lit(None).cast("int")
+    # the history is cut to the days of the batches before its owners are looked up
     stored = (stored_transactions.filter(F.col("ts").isNotNull())
-              .select("from_account_id", txn_date("ts").alias("txn_date"), "amount")
+              .select("from_account_id", txn_date("ts").alias("txn_date"), "amount", since.alias("__since"))
+              .join(wanted.select("txn_date").distinct(), on="txn_date", how="left_semi")
+              .groupBy("from_account_id", "txn_date", "__since").agg(F.sum("amount").alias("amount"))
               .join(owners, on="from_account_id", how="inner")
-              .join(wanted, on=["customer_id", "txn_date"], how="left_semi")
-              .groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("__stored_day")))
+              .join(wanted, on=["customer_id", "txn_date"], how="inner")
+              .filter(F.col("__since").isNull() | (F.col("__since") < F.col("batch_id")))
+              .groupBy("batch_id", "customer_id", "txn_date").agg(F.sum("amount").alias("__stored_day")))
     order_key = F.struct("ts", "row_no")
     first_strong = (dated.filter(rules.method_in(F.col("auth_method"), rules.limit_strong))
                     .groupBy("batch_id", "customer_id", "txn_date")
@@ -344,7 +361,7 @@ def daily_limit_alerts(enriched: DataFrame, stored_transactions: DataFrame, stor
     minute_of_day = (F.hour("ts") * F.lit(60) + F.minute("ts")).cast("long")
     running = prefix_sum(dated, ["batch_id", "customer_id", "txn_date"], ["ts", "row_no"], F.col("amount"),
                          "__running", inclusive=True, chunk=minute_of_day)
-    scored = (running.join(stored, on=["customer_id", "txn_date"], how="left")
+    scored = (running.join(stored, on=["batch_id", "customer_id", "txn_date"], how="left")
               .join(first_strong, on=["batch_id", "customer_id", "txn_date"], how="left")
               .withColumn("total", (F.col("__running") + F.coalesce("__stored_day", F.lit(0))).cast("decimal(25,2)"))
               .withColumn("__strong", F.coalesce(order_key >= F.col("__first_strong"), F.lit(False))))

@@ -32,8 +32,10 @@ from ledgerlens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+Settings = daily.Settings
 DAILY = daily.DAILY
 LOAD_ONLY = daily.LOAD_ONLY
+STORE_AWARE = daily.STORE_AWARE
 COUNT_FIELDS = daily.COUNT_FIELDS
 
 
@@ -43,25 +45,31 @@ def batch_ids_of(batch: dict[str, DataFrame]) -> list[int]:
     return sorted(r.batch_id for r in ids.collect())
 
 
-def run_batches(spark: SparkSession, data_dir: str, store: Store, mode: str = DAILY,
+def run_batches(spark: SparkSession, data_dir: str, store: Store, settings: Settings = DAILY,
                 batch_ids: Iterable[int] | None = None, as_of: dt.datetime | str = DEFAULT_AS_OF,
                 after_write: Callable[[str], None] | None = None) -> list[int]:
     """Run the landing batches of `data_dir` (all, or `batch_ids`) not yet committed; returns them.
 
-    mode "daily" validates and audits each batch against the store grown by the batches before it;
-    mode "load" validates and audits against the store as it stood before the run and checks only the
-    load's constraints against the grown store. Batches already committed are skipped; the rest must
-    all come after them, as batches are loaded in order.
+    By default each batch is validated and audited against the store grown by the batches before it;
+    with LOAD_ONLY against the store as it stood before the run, and only the load's constraints are
+    checked against the grown store. Batches already committed are skipped; the rest must all come
+    after them, as batches are loaded in order.
     """
-    ids = list(batch_ids) if batch_ids is not None else None
-    wanted = batch_ids_of(read_landing(spark, data_dir, ids)) if ids is None else sorted(ids)
+    return load_landing(spark, lambda ids: read_landing(spark, data_dir, ids), store, settings, batch_ids, as_of, after_write)
+
+
+def load_landing(spark: SparkSession, read: Callable[[list[int] | None], dict[str, DataFrame]], store: Store,
+                 settings: Settings = DAILY, batch_ids: Iterable[int] | None = None, as_of: dt.datetime | str = DEFAULT_AS_OF,
+                 after_write: Callable[[str], None] | None = None) -> list[int]:
+    """`run_batches` over any source: `read` returns the landing tables of some batches, or of all for None."""
+    wanted = batch_ids_of(read(None)) if batch_ids is None else sorted(batch_ids)
     done = store.commits()
     todo = [b for b in wanted if b not in done]
     if not todo:
         return []
     if done and min(todo) < max(done):
         raise ValueError(f"batch {min(todo)} comes before committed batch {max(done)}; load batches in order")
-    return daily.run_days(spark, read_landing(spark, data_dir, todo), store, todo, mode, as_of, after_write)
+    return daily.run_days(spark, read(todo), store, todo, settings, as_of, after_write)
 
 
 COUNTS_JSON = ", ".join(
@@ -189,7 +197,28 @@ def append_rows(spark: SparkSession, store: Store, table: str, rows: DataFrame,
         raise ValueError(f"rows break the constraints of {spec.stored}; nothing was appended")
     attempt = store.new_attempt()
     store.write_batches(spec, attempt, constraints.conform(rows, spec).withColumn("batch_id", F.lit(batch_id)))
-    appended = store.spark.read.schema(spec.schema).parquet(store.attempt_path(spec, batch_id, attempt))
-    n = appended.count()
+    n = store.appended(spec, attempts={None: {attempt}}).count()
     store.commit_append(attempt, batch_id, table)
     return n
+
+
+def store_aware_counts(spark: SparkSession, store: Store) -> DataFrame:
+    report = batch_counts(spark, store)
+    name = F.when(F.col("table_name") == "alerts", F.lit("risk_alerts")).otherwise(F.col("table_name"))
+    return report.select("batch_id", name.alias("table_name"), "rows_in", "rows_clean", "rows_loaded", "rows_withheld")
+
+
+def run_store_aware_batches(spark: SparkSession, data_dir: str, settings: Settings = STORE_AWARE,
+                            as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """The daily job for a bank with existing customers: batches may refer to what the store holds, a first copy
+    stays, the daily limit holds per calendar day, and text too long for the store is withheld."""
+    store = Store(spark, work_dir(spark, "store"), base_dir=data_dir)
+    run_batches(spark, data_dir, store, settings, as_of=as_of)
+    return store_aware_counts(spark, store)
+
+
+def daily_job_withheld_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the daily job and return the clean rows and alerts that its loads left out, each with the reason."""
+    store = Store(spark, work_dir(spark, "store"), base_dir=data_dir)
+    run_batches(spark, data_dir, store, as_of=as_of)
+    return store.withheld()

@@ -44,7 +44,7 @@ def run_checks(spark: SparkSession, data_dir: str, batch_ids=None) -> Validation
     batch = read_landing(spark, data_dir, batch_ids)
     store = read_store(spark, data_dir)
     checked = quality.validate(batch, store, Workspace(spark, purpose="validate"))
-    stored_fk = quality.stored_foreign_key_issues(checked, store)
+    stored_fk = quality.stored_foreign_key_issues(checked)
     issues = quality.issue_log(checked, stored_fk)
     ids = reduce(DataFrame.union, [batch[s.name].select("batch_id") for s in BATCH_TABLES]).distinct()
     return Validation(checked, stored_fk, issues, ids)
@@ -52,7 +52,7 @@ def run_checks(spark: SparkSession, data_dir: str, batch_ids=None) -> Validation
 
 def _child_rows(v: Validation, rule: str | tuple[str, ...]) -> DataFrame:
     rules = (rule,) if isinstance(rule, str) else rule
-    parts = [v.checked.tables[s.name].filter(F.col("rule").isin(*rules))
+    parts = [v.checked.decisions[s.name].filter(F.col("rule").isin(*rules))
              .select(F.lit(s.name).alias("table_name"), "batch_id", "row_no", "rule", "column_name", "value")
              for s in BATCH_TABLES if s.name != "customers"]
     return reduce(DataFrame.unionByName, parts)
@@ -60,7 +60,7 @@ def _child_rows(v: Validation, rule: str | tuple[str, ...]) -> DataFrame:
 
 def dq_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     v = run_checks(spark, data_dir)
-    parts = [v.checked.tables[s.name].filter(F.col("rule") == quality.MISSING)
+    parts = [v.checked.decisions[s.name].filter(F.col("rule") == quality.MISSING)
              .select(F.lit(s.name).alias("table_name"), "batch_id", "row_no", "column_name")
              for s in BATCH_TABLES]
     return reduce(DataFrame.unionByName, parts)
@@ -73,13 +73,13 @@ def dq_trim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     v = run_checks(spark, data_dir)
-    return v.checked.tables["customers"].filter(F.col("rule") == quality.FORMAT).select(
-        "batch_id", "row_no", "national_id")
+    return v.checked.decisions["customers"].filter(F.col("rule") == quality.FORMAT).select(
+        "batch_id", "row_no", F.col("value").alias("national_id"))
 
 
 def dq_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     v = run_checks(spark, data_dir)
-    return v.checked.tables["customers"].filter(F.col("rule") == quality.DUPLICATE).select(
+    return v.checked.decisions["customers"].filter(F.col("rule") == quality.DUPLICATE).select(
         "batch_id", "row_no", "column_name", "value")
 
 
@@ -100,7 +100,7 @@ def dq_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_existing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     v = run_checks(spark, data_dir)
-    return v.checked.tables["customers"].filter(F.col("rule") == quality.EXISTS).select(
+    return v.checked.decisions["customers"].filter(F.col("rule") == quality.EXISTS).select(
         "batch_id", "row_no", "column_name", "value")
 
 

@@ -85,7 +85,7 @@ def test_alerts_and_verdicts_do_not_depend_on_partitions(spark, small_dir):
     for partitions in ("2", "13"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         alerts = sorted(tuple(r) for r in audit.risk_alerts(spark, small_dir).collect())
-        verdicts = sorted(tuple(r) for r in validate.run_checks(spark, small_dir).checked.tables["transactions"]
+        verdicts = sorted(tuple(r) for r in validate.run_checks(spark, small_dir).checked.decisions["transactions"]
                           .select("batch_id", "row_no", "verdict", "rule", "column_name").collect())
         results.append((alerts, verdicts))
     spark.conf.set("spark.sql.shuffle.partitions", "8")

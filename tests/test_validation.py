@@ -80,7 +80,7 @@ def test_customer_and_device_cases(spark):
     assert v[("devices", 3)][:3] == ("rejected", "missing", "customer_id")
     assert v[("devices", 4)][0] == "clean"
     assert v[("devices", 5)] == ("rejected", "foreign_key", "customer_id", "5")
-    stored_fk = quality.stored_foreign_key_issues(checked, store).collect()
+    stored_fk = quality.stored_foreign_key_issues(checked).collect()
     assert {(r.table_name, r.column_name, r.value, r.row_no) for r in stored_fk} == {
         ("devices", "customer_id", 99, 0), ("devices", "customer_id", 5, 5)}
 
@@ -98,9 +98,9 @@ def test_store_cases(spark):
     assert v[("devices", 1)] == ("rejected", "exists", "device_id", "10")
     # A stored parent never rescues a row rejected on its foreign key.
     assert v[("devices", 0)][1] == "foreign_key"
-    stored_fk = quality.stored_foreign_key_issues(checked, store).collect()
+    stored_fk = quality.stored_foreign_key_issues(checked).collect()
     assert {(r.value, r.row_no) for r in stored_fk} == {(5, 5)}
-    issues = quality.issue_log(checked, quality.stored_foreign_key_issues(checked, store)).collect()
+    issues = quality.issue_log(checked, quality.stored_foreign_key_issues(checked)).collect()
     messages = {(r.table_name, r.row_no, r.rule): r.message for r in issues}
     assert messages[("customers", 0, "exists")] == "CustomerID exists in database table Customer: 1"
     assert messages[("customers", 2, "exists")] == "NationalID exists in database table Customer: 000000000002"
@@ -121,7 +121,7 @@ def test_parent_not_loaded_and_transaction_keys(spark):
     v = _verdicts(checked)
     assert v[("accounts", 0)] == ("rejected", "parent_not_loaded", "customer_id", "1")
     assert v[("transactions", 0)] == ("rejected", "foreign_key", "from_account_id", "100")
-    issues = quality.issue_log(checked, quality.stored_foreign_key_issues(checked, _store(spark))).collect()
+    issues = quality.issue_log(checked, quality.stored_foreign_key_issues(checked)).collect()
     msgs = {(r.table_name, r.rule): r.message for r in issues}
     assert msgs[("accounts", "parent_not_loaded")] == (
         "Foreign key reference field CustomerID not yet loaded when processing CustomerID")
