@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports
+from ledgerlens.plans.load import run_batches
 from ledgerlens.schemas import STORED_TABLES
 from ledgerlens.session import work_dir
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_store, read_stored_table
 
 STORED_NAMES = [(s.stored, s.name) for s in STORED_TABLES]
@@ -113,3 +117,37 @@ def refresh_dashboard(spark: SparkSession, store: dict[str, DataFrame], out_dir:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, read_store(spark, data_dir), work_dir(spark, "dashboard"))
+
+
+# Reports whose rows the summary lists, each with the column that names an item and the one that counts it.
+SUMMARY_COLUMNS = {
+    "table_counts": ("table_name", "n_rows"),
+    "account_type_counts": ("account_type", "n_accounts"),
+    "device_verification_counts": ("status", "n_devices"),
+    "auth_method_counts": ("auth_method", "n_logins"),
+    "devices_per_customer": ("n_devices", "n_customers"),
+    "daily_transaction_trend": ("txn_date", "n_transactions"),
+}
+
+
+def report_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The saved counting reports in one table: report, item, n, and the amount for the daily trend."""
+    parts = []
+    for name, (item, n) in SUMMARY_COLUMNS.items():
+        saved = spark.read.parquet(f"{out_dir}/{name}")
+        total = F.col("total_amount") if "total_amount" in saved.columns else F.lit(None)
+        parts.append(saved.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), F.col(n).alias("n"),
+                                  total.cast("decimal(25,2)").alias("total")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reports_after_load(spark: SparkSession, data_dir: str, store: Store | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load every batch that is not in the store yet, then save every report over the grown store.
+
+    Returns the counting reports as one table. Running it again loads nothing and gives the same reports.
+    """
+    store = store or Store(spark, work_dir(spark, "store"), base_dir=data_dir)
+    run_batches(spark, data_dir, store)
+    out_dir = out_dir or work_dir(spark, "dashboard")
+    refresh_dashboard(spark, store.snapshot(), out_dir)
+    return report_summary(spark, out_dir)

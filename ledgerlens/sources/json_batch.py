@@ -8,8 +8,9 @@ array  one folder per batch, `<root>/<batch_id>/<table>.json`, each an indented
 lines  JSON Lines under `<root>/<table>/batch_id=<b>/`, with row_no written as RowNo: splittable, the
        layout to use for large batches and the one the sink writes.
 
-Fields are read as text and converted with try_cast, so one mistyped value becomes null without
-losing its row or the rest of the file; absent fields are null and extra fields are ignored.
+In arrays a value must have the JSON type of its column: "77" is no number and 12 no text. A mistyped value
+becomes null without losing its row or the rest of the file; absent fields are null and extra fields are
+ignored. A file that is cut off or no array yields no rows and is reported as malformed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import iso_text, parse_iso
 from ledgerlens.schemas import BATCH_TABLES, TABLES, TableSpec
+from ledgerlens.sources.workspace import Workspace
 
 ROW_NO_WIRE = "RowNo"
 
@@ -54,39 +56,63 @@ def _make_dir(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
-def _array_files(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """One row per `<root>/<batch>/<table>.json`: batch_id, and the parsed array (null if malformed)."""
-    files = spark.read.option("pathGlobFilter", f"{spec.name}.json").text(f"{root}/*", wholetext=True)
+# JSON types that a column takes, by the start of the type's name.
+JSON_TYPES = {T.LongType: ("BIGINT",), T.DecimalType: ("BIGINT", "DECIMAL", "DOUBLE"), T.BooleanType: ("BOOLEAN",)}
+
+
+def _of_json_type(spec: TableSpec, record: Column) -> list[Column]:
+    """Our columns from a parsed JSON object, null where the JSON type is not the column's."""
+    cols = []
+    for c in spec.columns:
+        path = f"$.{c.wire}"
+        found = F.schema_of_variant(F.try_variant_get(record, path, "variant"))
+        fits = reduce(lambda a, b: a | b, [found.startswith(t) for t in JSON_TYPES.get(type(c.dtype), ("STRING",))])
+        as_type = "string" if isinstance(c.dtype, T.TimestampNTZType) else c.dtype.simpleString()
+        value = F.when(fits, F.try_variant_get(record, path, as_type))
+        cols.append((parse_iso(value) if isinstance(c.dtype, T.TimestampNTZType) else value).alias(c.name))
+    return cols
+
+
+def _array_rows(spark: SparkSession, root: str, spec: TableSpec, batch_ids: list[int] | None = None) -> DataFrame:
+    """The rows of `<root>/<batch>/<table>.json` with batch_id and row_no, and one without row_no for a file without rows;
+    `readable` is false where the file is malformed. A file is read once."""
+    folders = [f"{root}/*"] if batch_ids is None else [f"{root}/{b}" for b in batch_ids]
+    files = spark.read.option("pathGlobFilter", f"{spec.name}.json").text(folders, wholetext=True)
     batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1).cast("int")
-    parsed = F.from_json("value", T.ArrayType(_text_schema(spec)), {"mode": "PERMISSIVE"})
-    return files.select(batch_id.alias("batch_id"), parsed.alias("rows"))
+    records = files.select(batch_id.alias("batch_id"), F.from_json("value", "array<string>", {"mode": "PERMISSIVE"}).alias("rows"))
+    records = records.select("batch_id", F.col("rows").isNotNull().alias("readable"), F.posexplode_outer("rows").alias("row_no", "record"))
+    parsed = records.withColumn("record", F.try_parse_json("record"))
+    return parsed.select(*_of_json_type(spec, F.col("record")), "batch_id", F.col("row_no").cast("long").alias("row_no"), "readable")
 
 
 def read_array_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of every batch folder, rows in file order with row_no their position in the file."""
-    spec = TABLES[table]
-    exploded = _array_files(spark, root, spec).select("batch_id", F.posexplode("rows").alias("row_no", "r"))
-    return exploded.select(*_typed(spec, F.col("r")), "batch_id", F.col("row_no").cast("long").alias("row_no"))
+    return _array_rows(spark, root, TABLES[table]).filter("row_no IS NOT NULL").drop("readable")
+
 
+def batch_folders(spark: SparkSession, root: str) -> list[int]:
+    return [int(d) for d in _list_dirs(spark, root) if d.isdigit()]
 
-def read_array_batches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {spec.name: read_array_table(spark, root, spec.name) for spec in BATCH_TABLES}
+
+def read_array_batches(spark: SparkSession, root: str, workspace: Workspace, batch_ids: list[int] | None = None
+                       ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All tables of the batch folders (all, or `batch_ids`), and per batch and table the file's status (ok, missing or
+    malformed) with the rows read. Every file is parsed once and its rows are written to the workspace."""
+    ids = batch_folders(spark, root) if batch_ids is None else list(batch_ids)
+    parsed = {s.name: workspace.stash(_array_rows(spark, root, s, ids), f"json-{s.name}") for s in BATCH_TABLES}
+    found = reduce(DataFrame.unionByName, [
+        df.groupBy("batch_id").agg(F.bool_and("readable").alias("readable"), F.count("row_no").alias("n_rows"))
+        .withColumn("table_name", F.lit(name)) for name, df in parsed.items()])
+    grid = spark.createDataFrame([(b, s.name) for b in ids for s in BATCH_TABLES], "batch_id int, table_name string")
+    status = F.when(F.col("readable"), "ok").when(~F.col("readable"), "malformed").otherwise("missing")
+    report = grid.join(found, on=["batch_id", "table_name"], how="left").select(
+        "batch_id", "table_name", status.alias("status"), F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"))
+    return {name: df.filter("row_no IS NOT NULL").drop("readable") for name, df in parsed.items()}, report
 
 
 def array_file_status(spark: SparkSession, root: str) -> DataFrame:
     """Per batch folder and table: status ok, missing or malformed, and the rows read (0 unless ok)."""
-    batches = [int(d) for d in _list_dirs(spark, root) if d.isdigit()]
-    grid = spark.createDataFrame([(b, s.name) for b in batches for s in BATCH_TABLES],
-                                 "batch_id int, table_name string")
-    found = reduce(DataFrame.unionByName, [
-        _array_files(spark, root, spec).select("batch_id", F.lit(spec.name).alias("table_name"),
-                                               F.when(F.col("rows").isNull(), F.lit("malformed"))
-                                               .otherwise(F.lit("ok")).alias("status"),
-                                               F.coalesce(F.size("rows"), F.lit(0)).cast("long").alias("n_rows"))
-        for spec in BATCH_TABLES])
-    return (grid.join(found, on=["batch_id", "table_name"], how="left")
-            .select("batch_id", "table_name", F.coalesce("status", F.lit("missing")).alias("status"),
-                    F.when(F.col("status") == "ok", F.col("n_rows")).otherwise(F.lit(0).cast("long")).alias("n_rows")))
+    return read_array_batches(spark, root, Workspace(spark, purpose="json-status"))[1]
 
 
 def wire_columns(spec: TableSpec) -> list[Column]:

@@ -39,7 +39,8 @@ def strip(v):
     return v.strip() if isinstance(v, str) else v
 
 
-def validate(landing: dict[str, list[dict]], stored_keys: dict[str, set], stored_nids: set):
+def validate(landing: dict[str, list[dict]], stored_keys: dict[str, set], stored_nids: set, stored_parents=False,
+             keep_first_copy=False):
     """landing: table -> list of row dicts (with batch_id, row_no). Returns {(table, batch, row): (verdict,
     rule, column_name, value)}."""
     out = {}
@@ -83,6 +84,8 @@ def validate(landing: dict[str, list[dict]], stored_keys: dict[str, set], stored
                             rule, col, val = "duplicate", PK[table], str(pk)
                         else:
                             for fk, parent in FKS[table]:
+                                if stored_parents and r[fk] in stored_keys[parent]:
+                                    continue
                                 if not loaded[parent]:
                                     rule, col, val = "parent_not_loaded", fk, str(r[fk])
                                     break
@@ -106,7 +109,7 @@ def validate(landing: dict[str, list[dict]], stored_keys: dict[str, set], stored
                 rule, col, val, values = verdict[(table, r["row_no"])]
                 if rule is not None:
                     kind = "rejected"
-                elif values in rejected_values:
+                elif values in rejected_values and not keep_first_copy:
                     kind = "copy_of_rejected"
                 else:
                     kind = "clean"
