@@ -19,12 +19,20 @@ DEFAULT_CHUNK_ROWS = 1 << 16
 
 
 def range_chunks(df: DataFrame, order_col: str, target_chunks: int = 4096) -> Column:
-    """Chunk number from splitting the observed min..max of a numeric column into equal ranges."""
-    bounds = df.select(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = ((hi - lo) / F.lit(target_chunks)).cast("long") + F.lit(1)
-    return F.floor((F.col(order_col) - lo) / width).cast("long")
+    """Chunk number of a numeric column, in ranges that hold about equally many rows.
+
+    The ranges end at approximate quantiles, so extreme values move no other row. `target_chunks` is a power of two; a row's
+    range is found by bisection. Nulls have no chunk.
+    """
+    shares = [i / target_chunks for i in range(1, target_chunks)]
+    ends = df.select(F.percentile_approx(order_col, shares, 5 * target_chunks)).first()[0]
+    if ends is None:
+        return F.lit(0).cast("long")
+    ends = F.split(F.lit(",".join(map(str, ends))), ",").cast(f"array<{df.schema[order_col].dataType.simpleString()}>")
+    steps = F.array(*[F.lit(target_chunks >> i).cast("long") for i in range(1, target_chunks.bit_length())])
+    value = F.col(order_col)
+    found = F.aggregate(steps, F.lit(0).cast("long"), lambda at, step: F.when(F.get(ends, (at + step - 1).cast("int")) <= value, at + step).otherwise(at))
+    return F.when(value.isNotNull(), found)
 
 
 def fixed_chunks(order_col: str, width: int = DEFAULT_CHUNK_ROWS) -> Column:
