@@ -198,7 +198,7 @@ def append_rows(spark: SparkSession, store: Store, table: str, rows: DataFrame,
     attempt = store.new_attempt()
     store.write_batches(spec, attempt, constraints.conform(rows, spec).withColumn("batch_id", F.lit(batch_id)))
     n = store.appended(spec, attempts={None: {attempt}}).count()
-    store.commit_append(attempt, batch_id, table)
+    store.commit_append(attempt, [batch_id], table)
     return n
 
 
