@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 
+from ledgerlens.llm.tables import kept_by_stage
+
 
 def load_tokenizer(path: str):
     """A tokenizer file without truncation or padding, on one thread (Spark runs one task per core)."""
@@ -55,13 +57,16 @@ CLOSING = ".,;:!?"
 class PieceCache(dict):
     """Maps a piece (as cut above, not the first of its text) to a value made from its token ids.
 
-    `frequent` holds values known beforehand. Of the others, at least the `limit` pieces used last are kept and at most
-    twice as many, so memory stays bounded whatever the vocabulary of the texts.
+    `frequent` holds values known beforehand. Of the others, those used last are kept: at least `limit` bytes of them and at
+    most twice as much, so memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, tokenizer, value, limit: int = 400_000):
+    ENTRY_BYTES = 100  # its place in the dict
+
+    def __init__(self, tokenizer, value, limit: int = 48 << 20):
         super().__init__()
         self.tokenizer, self.model, self.value, self.limit = tokenizer, tokenizer.model, value, limit
+        self.size = 0
         self.frequent: dict = {}
         self.older: dict = {}
 
@@ -82,9 +87,11 @@ class PieceCache(dict):
         found = self.frequent.get(piece) or self.older.get(piece)
         if found is None:
             found = self.encode_piece(piece)
-        if len(self) >= self.limit:
+        if self.size >= self.limit:
             self.older = dict(self)
             self.clear()
+            self.size = 0
+        self.size += self.ENTRY_BYTES + getsizeof(piece) + getsizeof(found)
         self[piece] = found
         return found
 
@@ -100,7 +107,6 @@ def ids_to_bytes(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=4)
 def worker_cache(tokenizer_file: str, value) -> PieceCache:
-    """The cache of this Python worker, which later tasks of the worker find filled."""
-    return PieceCache(load_tokenizer(tokenizer_file), value)
+    """The cache of this Python worker, which later tasks of the same stage find filled."""
+    return kept_by_stage((tokenizer_file, value), lambda: PieceCache(load_tokenizer(tokenizer_file), value))
