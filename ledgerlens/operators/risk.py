@@ -312,10 +312,11 @@ def running_limit_totals(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES)
     Per customer in row order, with S = 0 at the start, amount a and stored same-day total h:
     total = S + a + h; the row alerts when total > limit and strong is false; S then grows by a after an
     alert and by 2a otherwise. Dates never reset S. The recurrence is sequential per customer, so rows
-    are hash-partitioned by (batch_id, customer_id), sorted, and scanned once in constant memory.
+    are hash-partitioned by (batch_id, customer_id), sorted, and scanned once in constant memory. From a
+    strong login on nothing alerts any more, so those rows are dropped before they are dealt out.
     """
     limit_cents = int(rules.daily_limit * 100)
-    prepared = enriched.select(
+    prepared = enriched.filter(~F.col("strong")).select(
         "batch_id", "customer_id", "row_no", F.col("transaction_id").cast("string"), "strong",  # pandas would round ids beside nulls
         (F.col("amount") * F.lit(100)).cast("long").alias("amount_cents"),
         (F.col("stored_total") * F.lit(100)).cast("decimal(38,0)").cast("string").alias("stored_cents"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,16 +158,19 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six stored tables in a new store folder; running it again changes nothing."""
+    """Create the six stored tables in a new store folder, with the columns and types that the folder's own tables have;
+    running it again changes nothing."""
     root = work_dir(spark, "catalog")
-    create_store_tables(spark, root)
-    return create_store_tables(spark, root)
+    schemas = {s.stored: spark.read.parquet(f"{data_dir}/{s.stored}.parquet").schema for s in STORED_TABLES}
+    create_store_tables(spark, root, schemas=schemas)
+    return create_store_tables(spark, root, schemas=schemas)
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every batch and report how the stored logins grew: rows before, appended and after."""
+    """Load every batch and report how the stored logins grew: rows before, appended and after. A login beyond the
+    store's column limits fails the job before anything is appended."""
     store = Store(spark, work_dir(spark, "store"), base_dir=data_dir)
-    run_batches(spark, data_dir, store, LOAD_ONLY)
+    run_batches(spark, data_dir, store, replace(LOAD_ONLY, strict_tables=("auth_logs",)))
     spec = TABLES["auth_logs"]
     before = read_stored_table(spark, data_dir, spec.stored).select(F.count(F.lit(1))).scalar()
     appended = store.appended(spec)
