@@ -2,7 +2,6 @@
 after a stop change nothing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import load
 from ledgerlens.schemas import STORED_TABLES

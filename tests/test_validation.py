@@ -1,8 +1,5 @@
 """Validation: hand-worked cases, and the Spark plan against a row-at-a-time model on the odd tables."""
 
-import pytest
-from pyspark.sql import functions as F
-
 import validation_model
 from ledgerlens.operators import quality
 from ledgerlens.schemas import BATCH_TABLES, TABLES, landing_schema
