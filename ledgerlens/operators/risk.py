@@ -21,13 +21,13 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions import is_missing_id, txn_date, whole_units
-from ledgerlens.operators.ordering import prefix_sum
+from ledgerlens.operators.ordering import DEFAULT_CHUNK_ROWS, fixed_chunks, prefix_sum
+from ledgerlens.sources.workspace import Workspace, workspace_for
 
 HIGH_VALUE = "HIGH_VALUE_NO_STRONG_AUTH"
 UNVERIFIED_DEVICE = "UNVERIFIED_DEVICE"
@@ -251,80 +251,93 @@ def unverified_device_alerts(enriched: DataFrame) -> DataFrame:
     return _alert(enriched.filter(~F.col("is_verified")), UNVERIFIED_DEVICE, "MEDIUM", F.lit(UNVERIFIED_TEXT))
 
 
-_RUNNING_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.IntegerType()),
-    T.StructField("row_no", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("total", T.DecimalType(25, 2)),
-])
+_SCAN_SCHEMA = "batch_id int, customer_id long, chunk long, row_no long, transaction_id long, total decimal(25,2)"
+_SCAN_ARROW = pa.schema([("batch_id", pa.int32()), ("customer_id", pa.int64()), ("chunk", pa.int64()), ("row_no", pa.int64()),
+                         ("transaction_id", pa.int64()), ("total", pa.decimal128(25, 2))])
 
 
-def _running_limit_scan(limit_cents: int):
-    """Per-partition scan of rows sorted by (batch_id, customer_id, row_no).
+def steps_by_chunk(enriched: DataFrame, chunk_rows: int) -> DataFrame:
+    """Rows without a strong login so far, in chunks of `chunk_rows` row numbers, with the amount sent `through` the row since
+    the start of its customer's chunk."""
+    through = Window.partitionBy("batch_id", "customer_id", "chunk").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (enriched.filter(~F.col("strong"))
+            .select("batch_id", "customer_id", fixed_chunks("row_no", chunk_rows).alias("chunk"), "row_no", "transaction_id", "amount", "stored_total")
+            .withColumn("through", F.sum("amount").over(through)))
 
-    State is one running sum for the current customer, carried across Arrow batches, so memory stays
-    constant however many rows a customer has. Sums are Python integers of cents, hence exact.
+
+def undecided_steps(steps: DataFrame, limit: Column) -> DataFrame:
+    """What the running total has to be followed through: one row for each decided chunk, every row of the others.
+
+    With S the total at a chunk's start, all its rows alert if S + least > limit, and none does if S + most <= limit. S
+    itself lies between two sums over the chunks before: a row adds its amount once or twice. Chunks in which nothing
+    alerts are left out at a customer's end.
+    """
+    keys = ["batch_id", "customer_id", "chunk"]
+    amount = F.col("amount")
+    chunks = steps.groupBy(*keys).agg(
+        F.sum("amount").alias("sent"), F.sum(F.least(amount, amount * 2)).alias("low"), F.sum(F.greatest(amount, amount * 2)).alias("high"),
+        F.min(F.col("through") + F.col("stored_total")).alias("least"),
+        F.max(F.col("through") * 2 - amount + F.col("stored_total")).alias("most"))
+    ordered = Window.partitionBy("batch_id", "customer_id").orderBy("chunk")
+    before, onwards = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(0, Window.unboundedFollowing)
+    low, high = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("low", "high"))
+    state = F.when(low + F.col("least") > limit, "alert").when(high + F.col("most") <= limit, "silent").otherwise("open")
+    chunks = chunks.withColumn("state", state).withColumn("needed", F.max(F.col("state") != "silent").over(onwards))
+    chunks = chunks.filter("needed")
+    moved = F.when(F.col("state") == "alert", F.col("sent")).otherwise(F.col("sent") * 2).cast("decimal(25,2)")
+    decided = chunks.filter("state <> 'open'").select(*keys, "state", moved.alias("moved"))
+    undecided = steps.join(chunks.filter("state = 'open'").select(*keys, "state"), keys)
+    return undecided.drop("through").unionByName(decided, allowMissingColumns=True)
+
+
+def _running_limit_scan(limit: Decimal):
+    """Follows each customer's running total through rows sorted by (batch_id, customer_id, chunk, row_no).
+
+    Gives the alerting rows of undecided chunks with their totals, and for each chunk in which every row alerts one row without
+    row_no: the total at its start. The state is one sum, carried across Arrow batches.
     """
 
     def scan(batches):
-        current = None
-        running = 0
-        for pdf in batches:
-            b = pdf["batch_id"].tolist()
-            c = pdf["customer_id"].tolist()
-            r = pdf["row_no"].tolist()
-            t = pdf["transaction_id"].tolist()
-            a = pdf["amount_cents"].tolist()
-            h = pdf["stored_cents"].tolist()
-            s = pdf["strong"].tolist()
-            out_b, out_r, out_c, out_t, out_total = [], [], [], [], []
-            for i in range(len(b)):
-                key = (b[i], c[i])
-                if key != current:
-                    current = key
-                    running = 0
-                amount = a[i]
-                total = running + amount + int(h[i])
-                if total > limit_cents and not s[i]:
-                    out_b.append(b[i])
-                    out_r.append(r[i])
-                    out_c.append(c[i])
-                    out_t.append(t[i])
-                    out_total.append(Decimal(total).scaleb(-2))
-                    running += amount
+        customer, running = None, Decimal(0)
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if customer != (row["batch_id"], row["customer_id"]):
+                    customer, running = (row["batch_id"], row["customer_id"]), Decimal(0)
+                if row["state"] == "open":
+                    total = running + row["amount"] + row["stored_total"]
+                    alerts = total > limit
+                    running += row["amount"] if alerts else 2 * row["amount"]
                 else:
-                    running += 2 * amount
-            yield pd.DataFrame({
-                "batch_id": pd.array(out_b, dtype="Int32"),
-                "row_no": pd.array(out_r, dtype="Int64"),
-                "customer_id": pd.array(out_c, dtype="Int64"),
-                "transaction_id": pd.Series(out_t, dtype="object"),
-                "total": pd.Series(out_total, dtype="object"),
-            })
+                    total, alerts = running, row["state"] == "alert"
+                    running += row["moved"]
+                if alerts:
+                    found.append(row | {"total": total})
+            yield pa.RecordBatch.from_pylist(found, schema=_SCAN_ARROW)
 
     return scan
 
 
-def running_limit_totals(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def running_limit_totals(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES, workspace: Workspace | None = None,
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Rule 3 as the monitor computes it: rows that alert, with their running total.
 
     Per customer in row order, with S = 0 at the start, amount a and stored same-day total h:
     total = S + a + h; the row alerts when total > limit and strong is false; S then grows by a after an
-    alert and by 2a otherwise. Dates never reset S. The recurrence is sequential per customer, so rows
-    are hash-partitioned by (batch_id, customer_id), sorted, and scanned once in constant memory. From a
-    strong login on nothing alerts any more, so those rows are dropped before they are dealt out.
+    alert and by 2a otherwise. Dates never reset S. From a strong login on nothing alerts any more, so those rows go first.
+
+    A customer's rows are cut into chunks of `chunk_rows` row numbers. Bounds on S decide most chunks as a whole, and only rows of
+    the others, around the limit, are followed one by one. A customer with very many rows is so spread over many tasks.
     """
-    limit_cents = int(rules.daily_limit * 100)
-    prepared = enriched.filter(~F.col("strong")).select(
-        "batch_id", "customer_id", "row_no", F.col("transaction_id").cast("string"), "strong",  # pandas would round ids beside nulls
-        (F.col("amount") * F.lit(100)).cast("long").alias("amount_cents"),
-        (F.col("stored_total") * F.lit(100)).cast("decimal(38,0)").cast("string").alias("stored_cents"),
-    )
-    ordered = (prepared.repartition("batch_id", "customer_id")
-               .sortWithinPartitions("batch_id", "customer_id", "row_no"))
-    found = ordered.mapInPandas(_running_limit_scan(limit_cents), schema=_RUNNING_SCHEMA)
-    return found.withColumn("transaction_id", F.col("transaction_id").cast("long"))
+    workspace = workspace_for(enriched, workspace, "running-limit")
+    keys = ["batch_id", "customer_id", "chunk"]
+    steps = workspace.stash(steps_by_chunk(enriched, chunk_rows), "steps")
+    followed = undecided_steps(steps, F.lit(rules.daily_limit)).repartition("batch_id", "customer_id").sortWithinPartitions(*keys, "row_no")
+    found = workspace.stash(followed.mapInArrow(_running_limit_scan(rules.daily_limit), _SCAN_SCHEMA), "totals")
+    starts = found.filter("row_no is null").select(*keys, F.col("total").alias("start"))
+    total = (F.col("start") + F.col("through") + F.col("stored_total")).cast("decimal(25,2)")
+    columns = ["batch_id", "row_no", "customer_id", "transaction_id", "total"]
+    return steps.join(starts, keys).withColumn("total", total).select(*columns).unionByName(found.filter("row_no is not null").select(*columns))
 
 
 def running_limit_alerts(enriched: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

@@ -76,8 +76,10 @@ def test_running_limit_matches_sequential(spark, rows):
                                      "ts timestamp_ntz, auth_method string, is_verified boolean, "
                                      "stored_total decimal(25,2), strong boolean")
     rules = risk.RiskRules(daily_limit=Decimal(20))
-    got = {r.row_no: r.total for r in risk.running_limit_totals(df.repartition(3), rules).collect()}
-    assert got == {k: Decimal(v) for k, v in running_model(rows).items()}
+    want = {k: Decimal(v) for k, v in running_model(rows).items()}
+    for chunk_rows in (1, 4, 1000):
+        found = risk.running_limit_totals(df.repartition(3), rules, chunk_rows=chunk_rows).collect()
+        assert {r.row_no: r.total for r in found} == want
 
 
 def test_alerts_and_verdicts_do_not_depend_on_partitions(spark, small_dir):

@@ -89,3 +89,25 @@ def test_running_total_keeps_large_ids_beside_nulls(spark):
     rows = _rows(spark, [25, 25, 25]).withColumn("transaction_id", F.when(F.col("row_no") != 1, F.lit(large) + F.col("row_no")))
     found = {r.row_no: r.transaction_id for r in risk.running_limit_totals(rows).collect()}
     assert found == {0: large, 1: None, 2: large + 2}
+
+
+def test_only_rows_around_the_limit_are_followed_one_by_one(spark):
+    """One customer sends 40,000 of 40,100 transactions; the total passes the limit within the second chunk."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(40_100).select(
+        F.lit(1).alias("batch_id"), F.col("id").alias("row_no"), F.col("id").alias("transaction_id"),
+        F.when(F.col("id") % 401 == 0, F.col("id")).otherwise(-7).alias("customer_id"),
+        F.lit(7000).cast("decimal(15,2)").alias("amount"), F.lit(0).cast("decimal(25,2)").alias("stored_total"), F.lit(False).alias("strong"))
+    found = {r.row_no: r.total for r in risk.running_limit_totals(rows, chunk_rows=1000).collect()}
+    running, want = 0, {}
+    for i in range(40_100):
+        if i % 401:
+            total = running + 7000
+            if total > 20_000_000:
+                want[i] = total
+            running += 7000 if i in want else 14_000
+    assert found == want and len(want) > 38_000
+
+    followed = risk.undecided_steps(risk.steps_by_chunk(rows, 1000), F.lit(Decimal(20_000_000)))
+    assert followed.filter("state = 'open'").count() <= 3000
