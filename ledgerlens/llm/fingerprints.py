@@ -4,7 +4,7 @@ A text is read as a row of units: words, with very long ones (and text that has
 characters choose. Of all stretches of four units,
 those whose smallest unit hash lies at an edge are chosen. The choice depends on nothing outside the stretch, so an
 edit disturbs only the stretches it touches and equal passages give equal anchors wherever they stand. The
-fingerprint is the sorted sample of the smallest anchor hashes.
+fingerprint is the sorted sample of the smallest anchor hashes; likeness compares all anchors.
 """
 
 from __future__ import annotations
@@ -46,21 +46,20 @@ def closed_syncmers(text: Column) -> Column:
     return let(F.transform(units, lambda w: F.xxhash64(w)), choose)
 
 
-def sample(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, sorted."""
-    anchors = F.transform(closed_syncmers(text), lambda a: a["anchor"])
-    return F.slice(F.array_sort(F.array_distinct(anchors)), 1, FINGERPRINT_SIZE)
+def distinct_anchors(text: Column) -> Column:
+    """The distinct anchor hashes of a text, sorted."""
+    return F.array_sort(F.array_distinct(F.transform(closed_syncmers(text), lambda a: a["anchor"])))
 
 
 def to_text(hashes: Column) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """The smallest anchor hashes as text."""
+    return F.array_join(F.transform(F.slice(hashes, 1, FINGERPRINT_SIZE), lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1; two empty samples are alike, an empty and another are not."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, FINGERPRINT_SIZE)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return F.when(F.size(union) == 0, 1.0).otherwise(common / F.size(union)).cast("double")
+    """Share of common anchors among all of two texts, 0 to 1; two texts without any are alike, one without and another are not."""
+    sizes = F.size(a) + F.size(b)
+    return F.when(sizes == 0, 1.0).otherwise(let(F.size(F.array_intersect(a, b)), lambda common: common / (sizes - common))).cast("double")
 
 
 def with_next_row(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
@@ -94,14 +93,14 @@ def fingerprint_edits(documents: DataFrame, id_col: str = "doc_id", text_col: st
     their positions). A null text counts as empty.
     """
     rows = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next_row(rows.withColumn("sample", sample(F.col("text"))), "doc_id", ["text", "sample"])
+    rows = with_next_row(rows.withColumn("hashes", distinct_anchors(F.col("text"))), "doc_id", ["text", "hashes"])
     n = F.length("text")
     cut = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited_text"), "sample", "next_sample",
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited_text"), "hashes", "next_hashes",
                        closed_syncmers(F.col("text")).alias("anchors"))
-    rows = rows.withColumn("edited_sample", sample(F.col("edited_text")))
-    return rows.select("doc_id", "n_chars", "edited_text", to_text(F.col("sample")).alias("fingerprint"),
-                       to_text(F.col("edited_sample")).alias("edited_fingerprint"),
-                       likeness(F.col("sample"), F.col("edited_sample")).alias("near_edited"),
-                       likeness(F.col("sample"), F.col("next_sample")).alias("near_next"), "anchors")
+    rows = rows.withColumn("edited_hashes", distinct_anchors(F.col("edited_text")))
+    return rows.select("doc_id", "n_chars", "edited_text", to_text(F.col("hashes")).alias("fingerprint"),
+                       to_text(F.col("edited_hashes")).alias("edited_fingerprint"),
+                       likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+                       likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"), "anchors")

@@ -3,7 +3,7 @@
 Each language has a distribution over hashed letter trigrams, learned from labelled documents. A text is a mixture of
 languages: starting from its best single language, the language that raises the likelihood most is added as long as
 the gain exceeds a penalty that grows with the text's length, and expectation-maximisation estimates the
-proportions. The largest share is the prediction.
+proportions, at the end those of all chosen languages together. The largest share is the prediction.
 """
 
 from __future__ import annotations
@@ -64,9 +64,10 @@ def learn_profiles(labelled: DataFrame, documents_per_language: int = 2000, smoo
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
+    # one row per language, so it is broadcast and no text is shuffled
     share = rows.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.join(share, "lang").filter(chance < F.col("share")).select("lang", "text")
+    sample = rows.join(F.broadcast(share), "lang").filter(chance < F.col("share")).select("lang", "text")
 
     def count(batches):
         trigrams, counts = Trigrams(), {}
@@ -126,6 +127,17 @@ def mixtures(bags: list[tuple[np.ndarray, np.ndarray]], probabilities: np.ndarra
         kept = docs[better]
         shares[kept] *= 1 - weight[better, None]
         shares[kept, candidate[kept]] += weight[better]
+
+    # the proportions of all chosen languages are estimated together
+    several = np.flatnonzero((shares > 0).sum(axis=1) > 1)
+    if len(several):
+        own = np.isin(owner, several)
+        p, n, local = p[:, own], counts[own], np.searchsorted(several, owner[own])
+        first, share = np.flatnonzero(np.diff(local, prepend=-1)), shares[several]
+        for _ in range(steps):
+            parts = p * share.T[:, local]
+            share = np.add.reduceat(parts * (n / parts.sum(axis=0)), first, axis=1).T / total[several, None]
+        shares[several] = share
     return shares
 
 
@@ -134,7 +146,8 @@ def identify(documents: DataFrame, profiles: Profiles, id_col: str = "doc_id", t
     """One row per document: doc_id, text, lang, score (share of that language), languages (all shares, largest first) and
     the columns named in `carry`.
 
-    A text that is null or has no letter, and any text when no language was learned, is `und` with score 0.
+    A text that is null or has no letter, and any text when no language was learned, is `und` with score 0. Repeated rows are
+    judged each; an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast((profiles.languages, profiles.probabilities))
 

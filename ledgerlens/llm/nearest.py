@@ -21,13 +21,16 @@ BINS = 1024
 ROWS_PER_BLOCK = 2048
 #: Products and sums below this are exact in floating point, which is much faster to multiply.
 EXACT = 2.0 ** 52
+#: Python's integers, which have any size, for an array of whole numbers.
+WHOLE = np.frompyfunc(int, 1, 1)
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """vec_id and the integer vector v; rows whose vector is null or has a null or non-finite part are left out."""
+    """vec_id and the integer vector v; rows without id, and those whose vector is null or has a null or non-finite part, are
+    left out."""
     bad = F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return vectors.filter(F.col(vector_col).isNotNull() & ~bad).select(F.col(id_col).alias("vec_id"), whole.alias("v"))
+    return vectors.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~bad).select(F.col(id_col).alias("vec_id"), whole.alias("v"))
 
 
 def to_matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -64,7 +67,10 @@ class QueryBlock:
                 if self.exact:
                     scores = (self.vectors @ matrix.T).astype(np.int64)
                 else:  # beyond 2^52 whole numbers of any size are multiplied; the result must fit 64 bits
-                    scores = np.clip(self.vectors.astype(object) @ matrix.astype(object).T, -2 ** 62, 2 ** 62).astype(np.int64)
+                    scores = WHOLE(self.vectors) @ WHOLE(matrix).T
+                    if np.abs(scores).max(initial=0) >= 2 ** 62:
+                        raise OverflowError("an inner product does not fit 64 bits; choose a smaller scale")
+                    scores = scores.astype(np.int64)
                 own = [(self.position[int(x)], j) for j, x in enumerate(ids) if int(x) in self.position]
                 yield ids, scores, tuple(np.array(own, dtype=np.int64).reshape(-1, 2).T)
 
@@ -127,8 +133,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     """For each row that `is_query` selects, the k other rows of highest inner product.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. A query with fewer candidates gets
-    them all. Vectors that are null or hold null or non-finite parts take no part; in vectors of unequal length
-    missing parts count as 0. Repeated ids: each row is a candidate, but an id is one query, with its least vector.
+    them all. Rows without id and vectors that are null or hold null or non-finite parts take no part; in vectors of unequal
+    length missing parts count as 0. Scores of 2^62 and more raise an error. Repeated ids: each row is a candidate, but an id is one query, with its least vector.
     `queries_per_block` bounds what the driver and each task hold of the queries.
     """
     spark = vectors.sparkSession

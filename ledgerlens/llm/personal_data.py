@@ -105,7 +105,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 def shape(word: str) -> tuple[str, str]:
     """The exact and the coarse shape of a word: letter runs become one letter, and other characters stay. Digit runs become
     their length, or else the class of their length, with a mark if the first of several digits is 0."""
-    word = re.sub("[^\\W\\d_]+", "a", word[:64])
+    word = re.sub("[^\\W\\d_]+", "a", word)
     return RUN.sub(lambda m: f"<{len(m[0])}>", word), RUN.sub(lambda m: ("0" if m[0][0] == "0" and len(m[0]) > 1 else "") + length_class(len(m[0])), word)
 
 

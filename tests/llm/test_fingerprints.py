@@ -13,7 +13,7 @@ def test_one_character_in_front_leaves_texts_without_blanks_alike(spark):
              "".join(draw.choice("abcdefghijklmnopqrstuvwxyz(){};=.,") for _ in range(4000)),
              "".join(chr(draw.randint(0x430, 0x44F)) for _ in range(4000))]
     rows = spark.createDataFrame([(t, draw.choice("xyz") + t) for t in texts], "a string, b string")
-    a, b = (fingerprints.sample(F.col(c)) for c in "ab")
+    a, b = (fingerprints.distinct_anchors(F.col(c)) for c in "ab")
     assert all(r.near > 0.9 for r in rows.select(fingerprints.likeness(a, b).alias("near")).collect())
 
 
@@ -23,3 +23,17 @@ def test_anchors_come_with_their_positions(spark):
     first, second, none = ({a.anchor: a.position for a in r.anchors} for r in fingerprints.fingerprint_edits(rows).orderBy("doc_id").collect())
     assert len(first) > 10 and none == {}
     assert all(second[anchor] == position + 3 for anchor, position in first.items())
+
+
+def test_likeness_is_the_share_of_common_anchors(spark):
+    draw = random.Random(4)
+    texts = [" ".join(f"word{draw.randint(0, 60)}" for _ in range(n)) for n in (2000, 900, 300, 40, 3)] + ["", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprints.fingerprint_edits(rows).collect()}
+    edited = spark.createDataFrame([(i, r.edited_text) for i, r in found.items()], "doc_id long, text string")
+    edited = {r.doc_id: {a.anchor for a in r.anchors} for r in edited.select("doc_id", fingerprints.closed_syncmers(F.col("text")).alias("anchors")).collect()}
+    own = {i: {a.anchor for a in r.anchors} for i, r in found.items()}
+    share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for i, r in found.items():
+        assert r.near_edited == share(own[i], edited[i])
+        assert r.near_next == share(own[i], own[i - 1 if i else len(texts) - 1])
