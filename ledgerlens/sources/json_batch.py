@@ -3,10 +3,9 @@
 Two layouts:
 
 array  one folder per batch, `<root>/<batch_id>/<table>.json`, each an indented JSON array in row
-       order, as upstream systems deliver a day's data. A file is read whole (it cannot be split),
-       and `posexplode` gives each row its exact 0-based position in the file as row_no.
-lines  JSON Lines under `<root>/<table>/batch_id=<b>/`, with row_no written as RowNo: splittable, the
-       layout to use for large batches and the one the sink writes.
+       order, as upstream systems deliver a day's data. row_no is the row's exact 0-based position in
+       the file. Large files are shared by many tasks (see `json_arrays`).
+lines  JSON Lines under `<root>/<table>/batch_id=<b>/`, with row_no written as RowNo: the layout the sink writes.
 
 In arrays a value must have the JSON type of its column: "77" is no number and 12 no text. A mistyped value
 becomes null without losing its row or the rest of the file; absent fields are null and extra fields are
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import iso_text, parse_iso
 from ledgerlens.schemas import BATCH_TABLES, TABLES, TableSpec
+from ledgerlens.sources.json_arrays import read_elements
 from ledgerlens.sources.workspace import Workspace
 
 ROW_NO_WIRE = "RowNo"
@@ -73,21 +73,19 @@ def _of_json_type(spec: TableSpec, record: Column) -> list[Column]:
     return cols
 
 
-def _array_rows(spark: SparkSession, root: str, spec: TableSpec, batch_ids: list[int] | None = None) -> DataFrame:
+def _array_rows(spark: SparkSession, root: str, spec: TableSpec, workspace: Workspace, batch_ids: list[int] | None = None) -> DataFrame:
     """The rows of `<root>/<batch>/<table>.json` with batch_id and row_no, and one without row_no for a file without rows;
-    `readable` is false where the file is malformed. A file is read once."""
+    `readable` is false where the file is malformed."""
     folders = [f"{root}/*"] if batch_ids is None else [f"{root}/{b}" for b in batch_ids]
-    files = spark.read.option("pathGlobFilter", f"{spec.name}.json").text(folders, wholetext=True)
-    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1).cast("int")
-    records = files.select(batch_id.alias("batch_id"), F.from_json("value", "array<string>", {"mode": "PERMISSIVE"}).alias("rows"))
-    records = records.select("batch_id", F.col("rows").isNotNull().alias("readable"), F.posexplode_outer("rows").alias("row_no", "record"))
+    records = read_elements(spark, folders, f"{spec.name}.json", workspace)
     parsed = records.withColumn("record", F.try_parse_json("record"))
-    return parsed.select(*_of_json_type(spec, F.col("record")), "batch_id", F.col("row_no").cast("long").alias("row_no"), "readable")
+    return parsed.select(*_of_json_type(spec, F.col("record")), "batch_id", "row_no", "readable")
 
 
 def read_array_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of every batch folder, rows in file order with row_no their position in the file."""
-    return _array_rows(spark, root, TABLES[table]).filter("row_no IS NOT NULL").drop("readable")
+    rows = _array_rows(spark, root, TABLES[table], Workspace(spark, purpose="json"))
+    return rows.filter("row_no IS NOT NULL").drop("readable")
 
 
 def batch_folders(spark: SparkSession, root: str) -> list[int]:
@@ -97,9 +95,9 @@ def batch_folders(spark: SparkSession, root: str) -> list[int]:
 def read_array_batches(spark: SparkSession, root: str, workspace: Workspace, batch_ids: list[int] | None = None
                        ) -> tuple[dict[str, DataFrame], DataFrame]:
     """All tables of the batch folders (all, or `batch_ids`), and per batch and table the file's status (ok, missing or
-    malformed) with the rows read. Every file is parsed once and its rows are written to the workspace."""
+    malformed) with the rows read. The rows are written to the workspace."""
     ids = batch_folders(spark, root) if batch_ids is None else list(batch_ids)
-    parsed = {s.name: workspace.stash(_array_rows(spark, root, s, ids), f"json-{s.name}") for s in BATCH_TABLES}
+    parsed = {s.name: workspace.stash(_array_rows(spark, root, s, workspace, ids), f"json-{s.name}") for s in BATCH_TABLES}
     found = reduce(DataFrame.unionByName, [
         df.groupBy("batch_id").agg(F.bool_and("readable").alias("readable"), F.count("row_no").alias("n_rows"))
         .withColumn("table_name", F.lit(name)) for name, df in parsed.items()])
