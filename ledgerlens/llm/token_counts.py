@@ -1,9 +1,8 @@
 """Token counts of whole texts by a two-tier lookup on the map side.
 
-The pieces that are frequent in the corpus are found in a bounded sample of documents. Their token counts are broadcast
-as one hash table of at most `table_size` entries. A pass over all documents adds up the counts of each document's pieces;
-a piece outside the table is encoded once per worker and cached there. No piece is ever shuffled, and the table only saves
-time: counts are exact whatever it holds.
+A first pass over all documents counts how often each piece occurs. The token counts of the most frequent ones are broadcast
+as one hash table of at most `table_size` entries. A second pass adds up the counts of each document's pieces; a piece
+outside the table is encoded once per worker and cached there.
 """
 
 from __future__ import annotations
@@ -19,28 +18,30 @@ from ledgerlens.llm.tables import id_and_text, slices
 
 #: Pieces longer than this are rare and would bloat the broadcast table.
 LONGEST_PIECE = 40
-PIECES_PER_TASK = 4000
+#: Distinct pieces that a task counts before it hands their counts on.
+PIECES_HELD = 500_000
 
 
-def frequent_pieces(documents: DataFrame, table_size: int, text_col: str = "text", sampled_documents: int = 1000) -> list[str]:
-    """Up to `table_size` pieces that occur most often in about `sampled_documents` rows.
+def frequent_pieces(documents: DataFrame, table_size: int, text_col: str = "text") -> list[str]:
+    """The `table_size` pieces that occur most often in all documents, equally frequent ones in text order."""
 
-    Each task hands on at most `PIECES_PER_TASK` pieces of the rows chosen from its own, and the driver adds them up.
-    """
+    def handed_on(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+                                          names=["piece", "n"])
 
-    def summarise(batches):
+    def count(batches):
         counts: Counter = Counter()
         for rows in slices(batches):
             for text in rows.column(0).to_pylist():
                 counts.update(piece for piece in cut_pieces(text or "")[1:] if len(piece) <= LONGEST_PIECE)
-        top = counts.most_common(PIECES_PER_TASK)
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in top], pa.string()),
-                                          pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
-
-    share = min(1.0, sampled_documents / max(1, documents.count()))
-    chosen = documents.select(F.col(text_col).cast("string")).sample(share, seed=5)
-    found = chosen.mapInArrow(summarise, "piece string, n long").toArrow().group_by("piece").aggregate([("n", "sum")])
-    return found.sort_by([("n_sum", "descending"), ("piece", "ascending")]).slice(0, table_size)["piece"].to_pylist()
+            if len(counts) > PIECES_HELD:
+                yield handed_on(counts)
+                counts.clear()
+        yield handed_on(counts)
+
+    counted = documents.select(F.col(text_col).cast("string")).mapInArrow(count, "piece string, n long")
+    totals = counted.groupBy("piece").agg(F.sum("n").alias("n"))
+    return [r.piece for r in totals.orderBy(F.desc("n"), "piece").limit(table_size).collect()]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, table_size: int = 30_000, id_col: str = "doc_id",
