@@ -23,7 +23,7 @@ tables of facts, and a table's full rows are read only where they are written ou
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -85,11 +85,17 @@ class Checked:
 
     landing: dict[str, DataFrame]
     decisions: dict[str, DataFrame]
+    workspace: Workspace
+    joined: dict[str, DataFrame] = field(default_factory=dict)
 
     def rows(self, table: str) -> DataFrame:
-        """Full rows (national_id stripped, the raw one beside it) with their decisions."""
-        spec = TABLES[table]
-        return prepare(self.landing[table], spec).join(self.decisions[table].drop(spec.pk), on=["batch_id", "row_no"])
+        """Full rows (national_id stripped, the raw one beside it) with their decisions. They are joined once and written to
+        the workspace, as a load reads them for its audit, the quarantine and the store."""
+        if table not in self.joined:
+            spec = TABLES[table]
+            rows = prepare(self.landing[table], spec).join(self.decisions[table].drop(spec.pk), on=["batch_id", "row_no"])
+            self.joined[table] = self.workspace.stash(rows, f"rows-{table}")
+        return self.joined[table]
 
 
 def _first(conds: list[tuple[Column, Column]]) -> Column:
@@ -348,7 +354,7 @@ def validate(batch: dict[str, DataFrame], store: dict[str, DataFrame], workspace
             past = decisions[spec.name].filter(F.col("rule").isNull() | ~F.col("rule").isin(MISSING, FORMAT))
             present[spec.name] = sorted(r.batch_id for r in past.select("batch_id").distinct().collect())  # one row per batch
             facts[spec.name] = ws.stash(_key_facts(decisions[spec.name], spec, stored), f"facts-{spec.name}")
-    return Checked(batch, decisions)
+    return Checked(batch, decisions, ws)
 
 
 def verdict_rows(checked: Checked) -> DataFrame:
