@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality
 from ledgerlens.schemas import BATCH_TABLES, TABLES, landing_schema
-from ledgerlens.session import work_dir
+from ledgerlens.session import KEY_TABLES_CONF, work_dir
 from ledgerlens.sources.quarantine import QUARANTINE_SCHEMA, write_quarantine
 from ledgerlens.sources.tables import read_landing, read_landing_table, read_store
 from ledgerlens.sources.workspace import Workspace
@@ -43,7 +43,7 @@ def read_issues(spark: SparkSession, path: str) -> DataFrame:
 def run_checks(spark: SparkSession, data_dir: str, batch_ids=None) -> Validation:
     batch = read_landing(spark, data_dir, batch_ids)
     store = read_store(spark, data_dir)
-    checked = quality.validate(batch, store, Workspace(spark, purpose="validate"))
+    checked = quality.validate(batch, store, Workspace(spark, purpose="validate", conf=KEY_TABLES_CONF))
     stored_fk = quality.stored_foreign_key_issues(checked)
     issues = quality.issue_log(checked, stored_fk)
     ids = reduce(DataFrame.union, [batch[s.name].select("batch_id") for s in BATCH_TABLES]).distinct()
