@@ -26,7 +26,7 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_missing_id, is_twelve_digits, strip_ws
@@ -60,6 +60,9 @@ BEFORE_ALL = -(2 ** 31)
 VIOLATION = "violation"
 ORPHAN = "orphan"
 
+# Tables that others refer to.
+PARENTS = frozenset(fk.parent for spec in BATCH_TABLES for fk in spec.fks)
+
 
 @dataclass(frozen=True)
 class Options:
@@ -187,10 +190,10 @@ def _narrow(df: DataFrame, spec: TableSpec, options: Options) -> DataFrame:
 
 
 def named_keys(landing: dict[str, DataFrame]) -> DataFrame:
-    """Every key that the batches hold or refer to: kind (its table) and key."""
+    """Every key of a parent table that the batches hold or refer to: kind (its table) and key."""
     parts = []
     for spec in BATCH_TABLES:
-        keys = [(spec.name, spec.pk)] + [(fk.parent, fk.column) for fk in spec.fks]
+        keys = [(spec.name, spec.pk)] * (spec.name in PARENTS) + [(fk.parent, fk.column) for fk in spec.fks]
         parts.append(landing[spec.name].select(F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key"))
                                                                   for k, c in keys]))))
     return reduce(DataFrame.unionByName, parts).filter("key IS NOT NULL").distinct()
@@ -198,7 +201,7 @@ def named_keys(landing: dict[str, DataFrame]) -> DataFrame:
 
 def stored_keys(store: dict[str, DataFrame], named: DataFrame) -> DataFrame:
     """Those of the named keys that the store holds."""
-    stored = [store[s.name].select(F.lit(s.name).alias("kind"), F.col(s.pk).alias("key")) for s in BATCH_TABLES]
+    stored = [store[s.name].select(F.lit(s.name).alias("kind"), F.col(s.pk).alias("key")) for s in BATCH_TABLES if s.name in PARENTS]
     return reduce(DataFrame.unionByName, stored).join(named, on=["kind", "key"], how="left_semi").distinct()
 
 
@@ -268,51 +271,53 @@ def _decide_customers(df: DataFrame, stored: DataFrame, store: DataFrame, one_ba
     return checked.unionByName(malformed).unionByName(_missing_rows(df.filter("missing IS NOT NULL"), spec))
 
 
-def _decide_child(df: DataFrame, spec: TableSpec, facts: dict[str, DataFrame], present: dict[str, list[int]], stored: DataFrame,
+def _decide_child(df: DataFrame, spec: TableSpec, facts: dict[str, DataFrame], present: dict[str, list[int]], own: DataFrame,
                   one_batch: bool, options: Options) -> DataFrame:
-    """Foreign keys to accepted parents of the batch, primary-key duplicates, the store, and the row's part in the load."""
+    """Foreign keys to accepted parents of the batch, primary-key duplicates, the store, and the row's part in the load.
+    `own` holds stored primary keys of the table, each once."""
+    batch, no, pk = F.col("batch_id"), F.lit(False), spec.pk
     rows = df.filter("missing IS NULL")
-    batch, no = F.col("batch_id"), F.lit(False)
-    passes, loadable, bound, failures, unstored = F.lit(True), F.lit(True), F.lit(True), [], []
+    kept = ["batch_id", "row_no", pk, "digest", "too_long"]
+    # what the foreign keys looked up so far say of a row; only this and the keys still to look up travel on
+    state = {"passes": F.lit(True), "loadable": F.lit(True), "bound": F.lit(True), "key_unstored": no,
+             "failed": F.lit(None).cast("int"), "failed_key": F.lit(None).cast("long")}
     for i, fk in enumerate(spec.fks):
-        rows = rows.join(facts[fk.parent].select(F.col("key").alias(fk.column), *(F.col(c).alias(f"{c}_{i}") for c in ("since", "accepted", "kept"))),
-                         on=fk.column, how="left")
-        since = F.col(f"since_{i}")
+        rows = rows.join(facts[fk.parent].withColumnRenamed("key", fk.column), on=fk.column, how="left")
+        since = F.col("since")
         in_store = F.coalesce(since < batch if options.store_grows else since == BEFORE_ALL, no)
-        passing = F.coalesce(F.array_contains(f"accepted_{i}", batch), no)
+        passing = F.coalesce(F.array_contains("accepted", batch), no)
         if options.stored_parents:
             passing = passing | in_store
-        rows = rows.withColumn(f"passing_{i}", passing)
-        passes = passes & F.col(f"passing_{i}")
-        loadable = loadable & F.coalesce(since <= batch, no)
-        bound = bound & (F.coalesce(since < batch, no) | F.coalesce(F.array_contains(f"kept_{i}", batch), no))
-        rule = F.when(batch.isin(present[fk.parent]), F.lit(FOREIGN_KEY)).otherwise(F.lit(PARENT_NOT_LOADED))
-        failures.append((~F.col(f"passing_{i}"), rule, F.lit(fk.column), F.col(fk.column).cast("string")))
-        unstored.append((~F.col(f"passing_{i}"), ~in_store))
-    rows = rows.select("batch_id", "row_no", spec.pk, "digest", "too_long", passes.alias("passes"), loadable.alias("loadable"),
-                       bound.alias("bound"), F.coalesce(_first(unstored), no).alias("key_unstored"),
-                       *(_first([(f[0], f[k]) for f in failures]).alias(name) for k, name in ((1, "fk_rule"), (2, "fk_column"), (3, "fk_value"))))
+        fails = state["passes"] & ~passing
+        state = {"passes": state["passes"] & passing,
+                 "loadable": state["loadable"] & F.coalesce(since <= batch, no),
+                 "bound": state["bound"] & (F.coalesce(since < batch, no) | F.coalesce(F.array_contains("kept", batch), no)),
+                 "key_unstored": F.when(fails, ~in_store).otherwise(state["key_unstored"]),
+                 "failed": F.when(fails, F.lit(i)).otherwise(state["failed"]),
+                 "failed_key": F.when(fails, F.col(fk.column)).otherwise(state["failed_key"])}
+        rows = rows.select(*kept, *(later.column for later in spec.fks[i + 1:]), *(c.alias(name) for name, c in state.items()))
+        state = {name: F.col(name) for name in state}
+    # rows are dealt out by primary key once, for all that follows
+    rows = _flag(rows.repartition(pk), own, [pk], "pk_stored")
     # equal rows pass or fail together, so the holder of a key has copies exactly when its digest occurs twice
-    holders = (rows.filter("passes").groupBy("batch_id", spec.pk, "digest").agg(F.min("row_no").alias("row"), F.count(F.lit(1)).alias("n"))
-               .groupBy("batch_id", spec.pk).agg(F.min(F.struct("row", "n")).alias("holder")))
-    rows = rows.join(holders, on=["batch_id", spec.pk], how="left")
-    own = stored.filter(F.col("kind") == spec.name).select(F.col("key").alias(spec.pk))
-    rows = _flag(rows, own, [spec.pk], "pk_stored")
-    duplicate = F.coalesce(F.col("row_no") > F.col("holder.row"), no)
+    rows = rows.withColumn("n", F.count_if("passes").over(Window.partitionBy(pk, "batch_id", "digest")))
+    rows = rows.withColumn("holder", F.min(F.when(F.col("passes"), F.struct("row_no", "n"))).over(Window.partitionBy(pk, "batch_id")))
+    duplicate = F.coalesce(F.col("row_no") > F.col("holder.row_no"), no)
     copy = F.coalesce(F.col("holder.n") > 1, no)
     removed = no if options.keep_first_copy else copy
     rows = rows.withColumn("duplicate", duplicate).withColumn("copy", copy).withColumn(
         "good", F.col("passes") & ~duplicate & ~removed & ~F.col("pk_stored") & F.col("loadable") & ~F.col("too_long"))
     loaded, earlier = F.col("good"), no
     if not one_batch:
-        first = rows.filter("good").groupBy(spec.pk).agg(F.min("batch_id").alias("first_batch"))
-        rows = rows.join(first, on=spec.pk, how="left")
+        rows = rows.withColumn("first_batch", F.min(F.when(F.col("good"), batch)).over(Window.partitionBy(pk)))
         loaded = F.col("good") & (batch == F.col("first_batch"))
         earlier = F.coalesce(F.col("first_batch") < batch, no)
     exists = F.col("pk_stored") | (earlier if options.store_grows else no)
-    pk = (F.lit(spec.pk), F.col(spec.pk).cast("string"))
-    checks = [(F.col("duplicate"), F.lit(DUPLICATE), *pk), (~F.col("passes"), F.col("fk_rule"), F.col("fk_column"), F.col("fk_value")),
-              (exists, F.lit(EXISTS), *pk)]
+    fk_rule, fk_column = (_first([(F.col("failed") == i, value(fk)) for i, fk in enumerate(spec.fks)]) for value in (
+        lambda fk: F.when(batch.isin(present[fk.parent]), F.lit(FOREIGN_KEY)).otherwise(F.lit(PARENT_NOT_LOADED)), lambda fk: F.lit(fk.column)))
+    own_key = (F.lit(pk), F.col(pk).cast("string"))
+    checks = [(F.col("duplicate"), F.lit(DUPLICATE), *own_key), (~F.col("passes"), fk_rule, fk_column, F.col("failed_key").cast("string")),
+              (exists, F.lit(EXISTS), *own_key)]
     checked = _decided(rows, spec, checks, options, F.col("copy"), F.coalesce(loaded, no), F.col("too_long") | earlier | ~F.col("bound"),
                        F.col("key_unstored") & ~F.col("duplicate"))
     return checked.unionByName(_missing_rows(df.filter("missing IS NOT NULL"), spec))
@@ -344,13 +349,14 @@ def validate(batch: dict[str, DataFrame], store: dict[str, DataFrame], workspace
     facts: dict[str, DataFrame] = {}
     present: dict[str, list[int]] = {}
     decisions: dict[str, DataFrame] = {}
-    parents = {fk.parent for spec in BATCH_TABLES for fk in spec.fks}
     for spec in BATCH_TABLES:
         keys = _narrow(batch[spec.name], spec, options)
-        decided = (_decide_child(keys, spec, facts, present, stored, one_batch, options) if spec.fks
+        own = (stored.filter(F.col("kind") == spec.name).select(F.col("key").alias(spec.pk)) if spec.name in PARENTS
+               else store[spec.name].select(spec.pk).distinct())
+        decided = (_decide_child(keys, spec, facts, present, own, one_batch, options) if spec.fks
                    else _decide_customers(keys, stored, store[spec.name], one_batch, options, ws))
         decisions[spec.name] = ws.stash(decided, f"decisions-{spec.name}")
-        if spec.name in parents:
+        if spec.name in PARENTS:
             past = decisions[spec.name].filter(F.col("rule").isNull() | ~F.col("rule").isin(MISSING, FORMAT))
             present[spec.name] = sorted(r.batch_id for r in past.select("batch_id").distinct().collect())  # one row per batch
             facts[spec.name] = ws.stash(_key_facts(decisions[spec.name], spec, stored), f"facts-{spec.name}")
