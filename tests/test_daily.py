@@ -1,12 +1,17 @@
 """The daily job: one run over several batches equals running them one by one; reruns and restarts
 after a stop change nothing."""
 
+import os
+import shutil
+
 import pytest
 
 from ledgerlens.plans import load
 from ledgerlens.schemas import STORED_TABLES
 from ledgerlens.session import work_dir
 from ledgerlens.sources.store import Store
+from ledgerlens.sources.tables import table_files
+from ledgerlens.sources.workspace import Workspace, inputs_digest
 
 BATCHES = [1, 2, 3, 4]
 
@@ -67,6 +72,32 @@ def test_restart_after_a_stop_during_the_load(spark, small_dir, together):
     assert _contents(store) == _contents(together)
 
 
+def test_restart_takes_up_what_the_stopped_run_decided(spark, small_dir, monkeypatch):
+    store = _store(spark, small_dir)
+    reused = []
+    finished = Workspace._finished
+    monkeypatch.setattr(Workspace, "_finished", lambda self, path: reused.append(finished(self, path)) or reused[-1])
+
+    def stop(table):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        load.run_batches(spark, small_dir, store, batch_ids=[1], after_write=stop)
+    assert reused and not any(reused)
+    reused.clear()
+    assert load.run_batches(spark, small_dir, store, batch_ids=[1]) == [1]
+    assert reused and all(reused)
+
+
+def test_a_table_delivered_again_is_told_apart(spark, small_dir, scratch):
+    shutil.copy(f"{small_dir}/landing_devices.parquet", scratch)
+    before = table_files(spark, scratch, ["landing_devices"])
+    os.utime(f"{scratch}/landing_devices.parquet", (1, 1))
+    after = table_files(spark, scratch, ["landing_devices"])
+    assert len(after) == 1 and inputs_digest(spark, before) != inputs_digest(spark, after)
+    assert inputs_digest(spark, after) == inputs_digest(spark, table_files(spark, scratch, ["landing_devices"]))
+
+
 def test_loaded_keys_are_unique_and_counts_balance(spark, together):
     snap = together.snapshot()
     for spec in STORED_TABLES:
