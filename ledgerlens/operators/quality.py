@@ -271,34 +271,56 @@ def _decide_customers(df: DataFrame, stored: DataFrame, store: DataFrame, one_ba
     return checked.unionByName(malformed).unionByName(_missing_rows(df.filter("missing IS NOT NULL"), spec))
 
 
+# What is known of a child row while its foreign keys are looked up, besides its batch and the first failing key.
+FLAGS = ("too_long", "loadable", "bound", "key_unstored")
+NO_BATCH = 2 ** 31  # above any batch id
+
+
+def _packed(batch: Column, failed: Column, flags: dict[str, Column]) -> Column:
+    """Batch, number of the failing foreign key (from 1, or 0) and flags as one number: rows are shuffled for every lookup,
+    and each column of its own would cost some bytes a row each time."""
+    bits = [F.shiftleft(flags[name].cast("long"), i) for i, name in enumerate(FLAGS)]
+    high = F.shiftleft(F.coalesce(batch.cast("long"), F.lit(NO_BATCH)), 16)
+    return reduce(Column.bitwiseOR, bits, high.bitwiseOR(F.shiftleft(failed.cast("long"), 8)))
+
+
+def _unpacked(state: Column) -> tuple[Column, Column, dict[str, Column]]:
+    batch = F.shiftright(state, 16)
+    flags = {name: F.shiftright(state, i).bitwiseAND(F.lit(1)) == 1 for i, name in enumerate(FLAGS)}
+    return F.when(batch != NO_BATCH, batch).cast("int"), F.shiftright(state, 8).bitwiseAND(F.lit(255)), flags
+
+
 def _decide_child(df: DataFrame, spec: TableSpec, facts: dict[str, DataFrame], present: dict[str, list[int]], own: DataFrame,
                   one_batch: bool, options: Options) -> DataFrame:
     """Foreign keys to accepted parents of the batch, primary-key duplicates, the store, and the row's part in the load.
     `own` holds stored primary keys of the table, each once."""
     batch, no, pk = F.col("batch_id"), F.lit(False), spec.pk
     rows = df.filter("missing IS NULL")
-    kept = ["batch_id", "row_no", pk, "digest", "too_long"]
-    # what the foreign keys looked up so far say of a row; only this and the keys still to look up travel on
-    state = {"passes": F.lit(True), "loadable": F.lit(True), "bound": F.lit(True), "key_unstored": no,
-             "failed": F.lit(None).cast("int"), "failed_key": F.lit(None).cast("long")}
-    for i, fk in enumerate(spec.fks):
+    kept = ["row_no", pk, "digest"]
+    yes = F.lit(True)
+    state = _packed(batch, F.lit(0), {"too_long": F.col("too_long"), "loadable": yes, "bound": yes, "key_unstored": no})
+    rows = rows.select(*kept, *(fk.column for fk in spec.fks), state.alias("state"), F.lit(None).cast("long").alias("failed_key"))
+    in_batch, failed, flags = _unpacked(F.col("state"))
+    for i, fk in enumerate(spec.fks, start=1):
         rows = rows.join(facts[fk.parent].withColumnRenamed("key", fk.column), on=fk.column, how="left")
         since = F.col("since")
-        in_store = F.coalesce(since < batch if options.store_grows else since == BEFORE_ALL, no)
-        passing = F.coalesce(F.array_contains("accepted", batch), no)
+        in_store = F.coalesce(since < in_batch if options.store_grows else since == BEFORE_ALL, no)
+        passing = F.coalesce(F.array_contains("accepted", in_batch), no)
         if options.stored_parents:
             passing = passing | in_store
-        fails = state["passes"] & ~passing
-        state = {"passes": state["passes"] & passing,
-                 "loadable": state["loadable"] & F.coalesce(since <= batch, no),
-                 "bound": state["bound"] & (F.coalesce(since < batch, no) | F.coalesce(F.array_contains("kept", batch), no)),
-                 "key_unstored": F.when(fails, ~in_store).otherwise(state["key_unstored"]),
-                 "failed": F.when(fails, F.lit(i)).otherwise(state["failed"]),
-                 "failed_key": F.when(fails, F.col(fk.column)).otherwise(state["failed_key"])}
-        rows = rows.select(*kept, *(later.column for later in spec.fks[i + 1:]), *(c.alias(name) for name, c in state.items()))
-        state = {name: F.col(name) for name in state}
+        fails = (failed == 0) & ~passing
+        state = _packed(in_batch, F.when(fails, F.lit(i)).otherwise(failed), {
+            "too_long": flags["too_long"],
+            "loadable": flags["loadable"] & F.coalesce(since <= in_batch, no),
+            "bound": flags["bound"] & (F.coalesce(since < in_batch, no) | F.coalesce(F.array_contains("kept", in_batch), no)),
+            "key_unstored": F.when(fails, ~in_store).otherwise(flags["key_unstored"])})
+        failed_key = F.when(fails, F.col(fk.column)).otherwise(F.col("failed_key"))
+        # only this and the keys still to look up travel on
+        rows = rows.select(*kept, *(later.column for later in spec.fks[i:]), state.alias("state"), failed_key.alias("failed_key"))
     # rows are dealt out by primary key once, for all that follows
-    rows = _flag(rows.repartition(pk), own, [pk], "pk_stored")
+    rows = rows.repartition(pk).select(*kept, "failed_key", in_batch.alias("batch_id"), failed.alias("failed"), (failed == 0).alias("passes"),
+                                       *(flag.alias(name) for name, flag in flags.items()))
+    rows = _flag(rows, own, [pk], "pk_stored")
     # equal rows pass or fail together, so the holder of a key has copies exactly when its digest occurs twice
     rows = rows.withColumn("n", F.count_if("passes").over(Window.partitionBy(pk, "batch_id", "digest")))
     rows = rows.withColumn("holder", F.min(F.when(F.col("passes"), F.struct("row_no", "n"))).over(Window.partitionBy(pk, "batch_id")))
@@ -313,7 +335,7 @@ def _decide_child(df: DataFrame, spec: TableSpec, facts: dict[str, DataFrame], p
         loaded = F.col("good") & (batch == F.col("first_batch"))
         earlier = F.coalesce(F.col("first_batch") < batch, no)
     exists = F.col("pk_stored") | (earlier if options.store_grows else no)
-    fk_rule, fk_column = (_first([(F.col("failed") == i, value(fk)) for i, fk in enumerate(spec.fks)]) for value in (
+    fk_rule, fk_column = (_first([(F.col("failed") == i, value(fk)) for i, fk in enumerate(spec.fks, start=1)]) for value in (
         lambda fk: F.when(batch.isin(present[fk.parent]), F.lit(FOREIGN_KEY)).otherwise(F.lit(PARENT_NOT_LOADED)), lambda fk: F.lit(fk.column)))
     own_key = (F.lit(pk), F.col(pk).cast("string"))
     checks = [(F.col("duplicate"), F.lit(DUPLICATE), *own_key), (~F.col("passes"), fk_rule, fk_column, F.col("failed_key").cast("string")),

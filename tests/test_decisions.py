@@ -24,3 +24,15 @@ def test_rows_are_read_once_to_decide_them(spark, small_dir):
     quality.validate(read_landing(spark, small_dir), read_store(spark, small_dir), workspace)
     reads = re.findall(r"Relation ?\[transaction_id[^\]]*row_no", workspace.plans["decisions-transactions"])
     assert len(reads) == 2
+
+
+def test_state_of_a_row_travels_in_one_number(spark):
+    columns = ["batch_id", "failed", *quality.FLAGS]
+    rows = [(batch, failed, *((n >> i) % 2 == 1 for i in range(len(quality.FLAGS))))
+            for n, (batch, failed) in enumerate([(None, 0), (-2 ** 31, 1), (-1, 3), (0, 0), (14, 2), (2 ** 31 - 1, 255)])]
+    df = spark.createDataFrame(rows, "batch_id int, failed int, " + ", ".join(f"{name} boolean" for name in quality.FLAGS))
+    packed = df.select(quality._packed(df.batch_id, df.failed, {name: df[name] for name in quality.FLAGS}).alias("state"))
+    batch, failed, flags = quality._unpacked(packed.state)
+    found = packed.select(batch, failed, *flags.values()).toDF(*columns).collect()
+    assert packed.schema["state"].dataType.simpleString() == "bigint"
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
